@@ -9,15 +9,13 @@ operators run unchanged on trained ALS factors.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from tastemap.operators import evaluation as ev
 from tastemap.operators.factors import score_pairs as score_pairs_op
 from tastemap.operators.factors import standin_model
+from tastemap.operators.normal_equations import solve_side
 from tastemap.operators.ranking import top_k_dot
 from tastemap.plans import common
 
@@ -199,49 +197,11 @@ SELECT (SELECT avg(overlap) FROM per_user) AS mean_overlap,
 
 def fold_in_user_factors(spark: SparkSession, data_dir: str, alpha: float = 0.01,
                          reg: float = 0.01) -> DataFrame:
-    """Factors for validation users absent from training, with artist factors fixed.
-
-    Solves (YtY + sum alpha*r*y*yt + reg*n*I) x = sum (1 + alpha*r) y per
-    user.  YtY is a rank-by-rank aggregate over all item factors; each
-    user's sums are aggregated by Spark (partial sums per task), so only a
-    rank-by-rank system per user reaches Python, solved in batches.
-    """
+    """Factors for validation users absent from training, with artist factors fixed."""
     sp, _, items = _standin(spark, data_dir)
-    return fold_in(sp, items, alpha, reg, rank=3)
-
-
-def fold_in(splits: DataFrame, item_factors: DataFrame, alpha: float, reg: float, rank: int,
-            heldout: str = "validation") -> DataFrame:
-    train_users = (splits.where(F.col("split") == "train").groupBy("user_id")
+    train_users = (sp.where(F.col("split") == "train").groupBy("user_id")
                    .agg(F.lit(1).alias("_one")).select("user_id"))
-    rows = (splits.where(F.col("split") == heldout)
-            .join(train_users, "user_id", "left_anti")
-            .join(item_factors.select(F.col("id").alias("artist_id"), F.col("features").alias("y")),
-                  "artist_id"))
-    r = F.col("play_count").cast("double")
-    y = [F.col("y")[i].cast("double") for i in range(rank)]
-    a_terms = [F.sum(F.lit(alpha) * r * y[i] * y[j]).alias(f"a_{i}_{j}")
-               for i in range(rank) for j in range(rank)]
-    b_terms = [F.sum((F.lit(1.0) + F.lit(alpha) * r) * y[i]).alias(f"b_{i}") for i in range(rank)]
-    sums = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), *a_terms, *b_terms)
-    gram = item_factors.select(F.col("features").alias("y")).agg(
-        *[F.sum(F.col("y")[i].cast("double") * F.col("y")[j].cast("double")).alias(f"g_{i}_{j}")
-          for i in range(rank) for j in range(rank)]).first()
-    yty = [float(gram[f"g_{i}_{j}"] or 0.0) for i in range(rank) for j in range(rank)]
-    a_arr = F.array(*[F.col(f"a_{i}_{j}") for i in range(rank) for j in range(rank)])
-    b_arr = F.array(*[F.col(f"b_{i}") for i in range(rank)])
-    solve = _batched_solver(np.array(yty).reshape(rank, rank), reg, rank)
-    return sums.select("user_id", solve(a_arr, b_arr, F.col("n")).alias("features"))
-
-
-def _batched_solver(yty: np.ndarray, reg: float, rank: int):
-    @F.pandas_udf(ArrayType(DoubleType()))
-    def solve(a: pd.Series, b: pd.Series, n: pd.Series) -> pd.Series:
-        if len(a) == 0:
-            return pd.Series([], dtype=object)
-        mats = np.stack([np.asarray(v, dtype=np.float64) for v in a]).reshape(-1, rank, rank)
-        rhs = np.stack([np.asarray(v, dtype=np.float64) for v in b])
-        mats = mats + yty[None, :, :] + (reg * n.to_numpy(np.float64))[:, None, None] * np.eye(rank)
-        x = np.linalg.solve(mats, rhs[:, :, None])[:, :, 0]
-        return pd.Series(list(x))
-    return solve
+    rows = (sp.where(F.col("split") == "validation").join(train_users, "user_id", "left_anti")
+            .select("user_id", "artist_id", "play_count"))
+    solved = solve_side(rows, items, "user_id", "artist_id", rank=3, alpha=alpha, reg=reg)
+    return solved.select(F.col("id").alias("user_id"), "features")
