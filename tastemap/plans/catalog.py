@@ -63,6 +63,26 @@ def resolve_alias_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return alias_ops.resolve_chains(common.aliases(spark, data_dir))
 
 
+ALIAS_WALK_CTES = common.ALIAS_MAP_CTES + """,
+walk(start_id, cur, hops, path, cyc) AS (
+  SELECT alias_id, alias_id, 0, [alias_id], false FROM alias_map
+  UNION ALL
+  SELECT w.start_id, m.canonical_id, w.hops + 1, list_append(w.path, m.canonical_id),
+         list_contains(w.path, m.canonical_id)
+  FROM walk w JOIN alias_map m ON w.cur = m.alias_id
+  WHERE m.canonical_id <> m.alias_id AND NOT w.cyc),
+walk_end AS (
+  SELECT * FROM walk QUALIFY row_number() OVER (PARTITION BY start_id ORDER BY hops DESC) = 1)"""
+
+RESOLVE_ALIAS_CHAINS_SQL = "WITH RECURSIVE" + ALIAS_WALK_CTES + """
+SELECT start_id AS alias_id,
+       CASE WHEN cyc THEN list_min(list_slice(path, list_position(path, cur), len(path)))
+            ELSE cur END AS final_id,
+       CAST(CASE WHEN cyc THEN NULL ELSE hops END AS INTEGER) AS hops,
+       cyc AS in_cycle
+FROM walk_end"""
+
+
 def alias_map_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the problems in the alias file, one row per kind of issue."""
     from tastemap.sources import tables
@@ -100,6 +120,25 @@ def alias_map_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("issue", F.col("n_items").cast("bigint"))
 
 
+ALIAS_MAP_QUALITY_SQL = "WITH RECURSIVE" + ALIAS_WALK_CTES + "," + common.NAMES_CTES + """,
+alias_all AS (
+  SELECT string_split(CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1)
+                           ELSE line END, chr(9)) AS parts
+  FROM alias_lines),
+per_key AS (SELECT alias_id, count(*) AS n, count(DISTINCT canonical_id) AS nt
+            FROM alias_valid GROUP BY alias_id)
+SELECT 'invalid_line' AS issue,
+       CAST((SELECT count(*) FROM alias_lines) - (SELECT count(*) FROM alias_valid) AS BIGINT) AS n_items
+UNION ALL SELECT 'repeated_key', (SELECT count(*) FROM per_key WHERE n > 1)
+UNION ALL SELECT 'conflicting_key', (SELECT count(*) FROM per_key WHERE nt > 1)
+UNION ALL SELECT 'self_alias', (SELECT count(*) FROM alias_map WHERE canonical_id = alias_id)
+UNION ALL SELECT 'chain', (SELECT count(*) FROM alias_map a WHERE canonical_id <> alias_id
+                           AND canonical_id IN (SELECT alias_id FROM alias_map))
+UNION ALL SELECT 'cycle', (SELECT count(*) FROM walk_end WHERE cyc AND cur = start_id)
+UNION ALL SELECT 'unnamed_target', (SELECT count(DISTINCT canonical_id) FROM alias_map
+                                    WHERE canonical_id NOT IN (SELECT artist_id FROM names))"""
+
+
 def catalog_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display names shared by several ids once case, width and spacing are ignored."""
     return catalog_ops.name_conflicts(common.names(spark, data_dir)).select(

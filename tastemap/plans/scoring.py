@@ -205,3 +205,32 @@ def fold_in_user_factors(spark: SparkSession, data_dir: str, alpha: float = 0.01
             .select("user_id", "artist_id", "play_count"))
     solved = solve_side(rows, items, "user_id", "artist_id", rank=3, alpha=alpha, reg=reg)
     return solved.select(F.col("id").alias("user_id"), "features")
+
+
+FOLD_IN_USER_FACTORS_SQL = "WITH" + STANDIN_CTES + """,
+g AS (SELECT sum(f0 * f0) AS g00, sum(f0 * f1) AS g01, sum(f0 * f2) AS g02, sum(f1 * f1) AS g11,
+             sum(f1 * f2) AS g12, sum(f2 * f2) AS g22 FROM itf),
+new_users AS (SELECT DISTINCT user_id FROM splits WHERE split = 'validation'
+              AND user_id NOT IN (SELECT user_id FROM splits WHERE split = 'train')),
+r AS (SELECT s.user_id, CAST(s.play_count AS DOUBLE) AS r, i.f0, i.f1, i.f2
+      FROM splits s JOIN new_users USING (user_id) JOIN itf i ON s.artist_id = i.id
+      WHERE s.split = 'validation'),
+m AS (
+  SELECT user_id, count(*) AS n,
+         sum(0.01 * r * f0 * f0) AS a00, sum(0.01 * r * f0 * f1) AS a01, sum(0.01 * r * f0 * f2) AS a02,
+         sum(0.01 * r * f1 * f1) AS a11, sum(0.01 * r * f1 * f2) AS a12, sum(0.01 * r * f2 * f2) AS a22,
+         sum((1 + 0.01 * r) * f0) AS b0, sum((1 + 0.01 * r) * f1) AS b1, sum((1 + 0.01 * r) * f2) AS b2
+  FROM r GROUP BY user_id),
+sys AS (
+  SELECT user_id, a00 + g00 + 0.01 * n AS m00, a01 + g01 AS m01, a02 + g02 AS m02,
+         a11 + g11 + 0.01 * n AS m11, a12 + g12 AS m12, a22 + g22 + 0.01 * n AS m22, b0, b1, b2
+  FROM m, g),
+det AS (
+  SELECT *, m00 * (m11 * m22 - m12 * m12) - m01 * (m01 * m22 - m12 * m02)
+            + m02 * (m01 * m12 - m11 * m02) AS d FROM sys)
+SELECT user_id,
+       [(b0 * (m11 * m22 - m12 * m12) - m01 * (b1 * m22 - m12 * b2) + m02 * (b1 * m12 - m11 * b2)) / d,
+        (m00 * (b1 * m22 - m12 * b2) - b0 * (m01 * m22 - m12 * m02) + m02 * (m01 * b2 - b1 * m02)) / d,
+        (m00 * (m11 * b2 - b1 * m12) - m01 * (m01 * b2 - b1 * m02) + b0 * (m01 * m12 - m11 * m02)) / d]
+       AS features
+FROM det"""
