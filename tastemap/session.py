@@ -31,6 +31,9 @@ def build_session(master: str | None = None, app_name: str = "tastemap",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Lets per-group top-k filters (ranking windows with a literal bound,
+        # such as the distinct-count sketch) run per task before the shuffle.
+        "spark.sql.optimizer.windowGroupLimitThreshold": "8192",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
