@@ -287,3 +287,35 @@ def run_line_ingest(spark: SparkSession, source_dir: str, out_dir: str,
 
 def read_line_ingest(spark: SparkSession, out_dir: str) -> DataFrame:
     return BatchLog(os.path.join(out_dir, "typed")).read(spark)
+
+
+# -- serving requests -----------------------------------------------------------
+
+def run_serve_requests(spark: SparkSession, source_dir: str, out_dir: str, answer,
+                       max_files_per_trigger: int | None = None,
+                       redelivery_window: str = "1 day") -> None:
+    """Answer recommendation requests as they arrive.
+
+    ``answer(requests) -> (answers, unanswered)`` ranks a micro-batch of
+    requests against a fixed model.  A request id is answered at most once:
+    copies share their request time, so duplicates are dropped within a
+    watermark on it, and late copies are dropped rather than answered again.
+    """
+    requests = (read_stream(spark, source_dir, REQUEST_SCHEMA, max_files_per_trigger)
+                .withWatermark("requested_at", redelivery_window)
+                .dropDuplicatesWithinWatermark(["request_id"]))
+    answers = BatchLog(os.path.join(out_dir, "answers"))
+    unanswered = BatchLog(os.path.join(out_dir, "unanswered"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        got, missed = answer(batch)
+        answers.write(got, batch_id)
+        unanswered.write(missed, batch_id)
+        batch.unpersist()
+
+    _run(requests.writeStream.foreachBatch(write), _checkpoint(out_dir))
+
+
+def read_served(spark: SparkSession, out_dir: str) -> DataFrame:
+    return BatchLog(os.path.join(out_dir, "answers")).read(spark)
