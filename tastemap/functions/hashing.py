@@ -17,8 +17,16 @@ def split_bucket(seed: int, *cols: Column) -> Column:
     share a bucket and reruns give the same split.
     """
     text = F.concat_ws(":", F.lit(str(seed)), *[c.cast("string") for c in cols])
-    head = F.substring(F.md5(text), 1, 8)
-    return (F.conv(head, 16, 10).cast("bigint") % 100).cast("int")
+    digest = F.md5(text)
+    # The first eight lowercase hex digits as an unsigned integer, decoded
+    # arithmetically (cheaper than a base conversion through strings).
+    value = None
+    for i in range(8):
+        code = F.ascii(F.substring(digest, i + 1, 1))
+        digit = F.when(code < 58, code - 48).otherwise(code - 87).cast("bigint")
+        term = digit * F.lit(16 ** (7 - i))
+        value = term if value is None else value + term
+    return (value % 100).cast("int")
 
 
 def split_label(bucket: Column, weights: Sequence[int] = (40, 40, 20),

@@ -43,13 +43,25 @@ RESULT_SCHEMA = StructType([
 ])
 
 
+CHUNK_WIDTH = 64
+_F32_EPS = float(np.finfo(np.float32).eps)
+
+
 def top_k_exact(q_ids: np.ndarray, q_vecs: np.ndarray, q_k: np.ndarray,
                 q_excl: list | None, t_ids: np.ndarray, t_vecs: np.ndarray,
                 cells_per_batch: int = SCORE_CELLS_PER_BATCH) -> pd.DataFrame:
     """Best ``k`` targets per query by dot product, ties to the smaller id.
 
-    ``t_ids`` must be sorted ascending (ties are resolved in that order).
-    Excluded targets never count.  Returns qid, tid, score, position, k.
+    ``t_ids`` must be sorted ascending.  Excluded targets never count.
+    Returns qid, tid, score, position, k.
+
+    Scores are first computed in float32.  For each query a lower bound on
+    its k-th best score is the k-th largest of the maxima of 64-wide target
+    chunks (those k maxima are k distinct targets).  Every target whose
+    float32 score falls below that bound by more than twice the float32
+    error bound of a dot product cannot be in the top k; the few remaining
+    candidates are re-scored exactly in float64 and ranked by
+    (score desc, id asc).  The result equals an exact float64 ranking.
     """
     n_t = len(t_ids)
     empty = pd.DataFrame({"qid": np.array([], np.int64), "tid": np.array([], np.int64),
@@ -57,11 +69,20 @@ def top_k_exact(q_ids: np.ndarray, q_vecs: np.ndarray, q_k: np.ndarray,
                           "k": np.array([], np.int32)})
     if n_t == 0 or len(q_ids) == 0:
         return empty
-    step = max(1, cells_per_batch // n_t)
+    rank = t_vecs.shape[1]
+    n_chunks = -(-n_t // CHUNK_WIDTH)
+    width = n_chunks * CHUNK_WIDTH
+    # Pad the targets to whole chunks so chunk maxima are a free reshape.
+    t32 = np.zeros((width, rank), dtype=np.float32)
+    t32[:n_t] = t_vecs
+    t_norm_max = float(np.sqrt((t_vecs ** 2).sum(axis=1)).max())
+    step = max(1, cells_per_batch // width)
     parts = []
     for s in range(0, len(q_ids), step):
         e = min(s + step, len(q_ids))
-        scores = q_vecs[s:e] @ t_vecs.T
+        q64 = q_vecs[s:e]
+        scores = q64.astype(np.float32) @ t32.T
+        scores[:, n_t:] = -np.inf
         k = q_k[s:e].astype(np.int64)
         avail = np.full(e - s, n_t, dtype=np.int64)
         if q_excl is not None:
@@ -77,42 +98,46 @@ def top_k_exact(q_ids: np.ndarray, q_vecs: np.ndarray, q_k: np.ndarray,
                 scores[r, hit] = -np.inf
                 avail[r] = n_t - len(hit)
         k = np.clip(np.minimum(k, avail), 0, None)
-        rows = np.flatnonzero(k > 0)
-        if len(rows) == 0:
+        # Lower bound on each row's k-th best score: the k-th largest chunk
+        # maximum when k is below the chunk count, else the exact k-th score.
+        bound = np.full(e - s, -np.inf, dtype=np.float64)
+        small = np.flatnonzero((k > 0) & (k <= n_chunks // 4))
+        if len(small):
+            block = scores if len(small) == e - s else scores[small]
+            maxima = block.reshape(len(small), n_chunks, CHUNK_WIDTH).max(axis=2)
+            kmax = int(k[small].max())
+            top = np.partition(maxima, n_chunks - kmax, axis=1)[:, n_chunks - kmax:]
+            top.sort(axis=1)
+            bound[small] = top[np.arange(len(small)), kmax - k[small]]
+        large = np.flatnonzero(k > n_chunks // 4)
+        if len(large):
+            kmax = int(k[large].max())
+            top = np.partition(scores[large], width - kmax, axis=1)[:, width - kmax:]
+            top.sort(axis=1)
+            bound[large] = top[np.arange(len(large)), kmax - k[large]]
+        q_norm = np.sqrt((q64 ** 2).sum(axis=1))
+        slack = 2.0 * (2.0 * rank * _F32_EPS * q_norm * t_norm_max + 1e-30)
+        cut = (bound - slack).astype(np.float32)
+        cut[k == 0] = np.inf
+        r_idx, c_idx = np.nonzero(scores >= cut[:, None])
+        keep = np.isfinite(scores[r_idx, c_idx])
+        r_idx, c_idx = r_idx[keep], c_idx[keep]
+        if len(r_idx) == 0:
             continue
-        sub = scores[rows]
-        ka = k[rows]
-        kmax = int(ka.max())
-        top = np.partition(sub, n_t - kmax, axis=1)[:, n_t - kmax:]
-        top.sort(axis=1)
-        thr = top[np.arange(len(rows)), kmax - ka]
-        above = sub > thr[:, None]
-        tied = sub == thr[:, None]
-        need = ka - above.sum(axis=1)
-        n_tied = tied.sum(axis=1)
-        chosen = above
-        whole = n_tied <= need
-        if whole.any():
-            chosen[whole] |= tied[whole]
-        cut = np.flatnonzero(~whole)
-        if len(cut):
-            rank_in_tie = np.cumsum(tied[cut], axis=1, dtype=np.int32)
-            chosen[cut] |= tied[cut] & (rank_in_tie <= need[cut, None])
-        r_idx, c_idx = np.nonzero(chosen)
-        q_row = rows[r_idx] + s
-        # Recompute the kept scores element by element in a fixed order so
-        # that a score does not depend on where it sat in the block.
-        kept = np.einsum("ij,ij->i", q_vecs[q_row], t_vecs[c_idx])
+        exact = np.einsum("ij,ij->i", q64[r_idx], t_vecs[c_idx])
         tid = t_ids[c_idx]
-        order = np.lexsort((tid, -kept, q_row))
-        q_sorted = q_row[order]
-        starts = np.r_[0, np.flatnonzero(np.diff(q_sorted)) + 1]
-        lengths = np.diff(np.r_[starts, len(q_sorted)])
-        position = np.arange(len(q_sorted)) - np.repeat(starts, lengths) + 1
+        order = np.lexsort((tid, -exact, r_idx))
+        r_sorted = r_idx[order]
+        starts = np.r_[0, np.flatnonzero(np.diff(r_sorted)) + 1]
+        lengths = np.diff(np.r_[starts, len(r_sorted)])
+        position = np.arange(len(r_sorted)) - np.repeat(starts, lengths) + 1
+        sel = position <= k[r_sorted]
+        rows = r_sorted[sel] + s
         parts.append(pd.DataFrame({
-            "qid": q_ids[q_sorted].astype(np.int64), "tid": tid[order].astype(np.int64),
-            "score": kept[order].astype(np.float64), "position": position.astype(np.int32),
-            "k": q_k[q_sorted].astype(np.int32)}))
+            "qid": q_ids[rows].astype(np.int64), "tid": tid[order][sel].astype(np.int64),
+            "score": exact[order][sel].astype(np.float64),
+            "position": position[sel].astype(np.int32),
+            "k": q_k[rows].astype(np.int32)}))
     return pd.concat(parts, ignore_index=True) if parts else empty
 
 
@@ -134,6 +159,32 @@ def _group_ranker(has_exclusions: bool, cells_per_batch: int):
     return rank
 
 
+_SPREAD_KEYS: dict[int, list[int]] = {}
+
+
+def spread_keys(spark, n: int) -> list[int]:
+    """n integer keys whose Spark hash partitions are 0..n-1, one each.
+
+    Spark places a row in partition pmod(hash(key), n); the keys are found
+    by hashing a range of candidates (a small job over about 20*n rows),
+    once per n.
+    """
+    if n in _SPREAD_KEYS:
+        return _SPREAD_KEYS[n]
+    found: dict[int, int] = {}
+    width = 20 * n
+    start = 0
+    while len(found) < n:
+        rows = (spark.range(start, start + width)
+                .select("id", F.pmod(F.hash("id"), F.lit(n)).alias("p"))
+                .groupBy("p").agg(F.min("id").alias("id")).collect())
+        for r in rows:
+            found.setdefault(int(r["p"]), int(r["id"]))
+        start += width
+    _SPREAD_KEYS[n] = [found[i] for i in range(n)]
+    return _SPREAD_KEYS[n]
+
+
 def top_k_dot(queries: DataFrame, targets: DataFrame, *, query_id: str, target_id: str,
               target_col: str = "id", features: str = "features", k_col: str = "k", exclude_col: str | None = None,
               query_blocks: int | None = None, target_chunk_rows: int = TARGET_CHUNK_ROWS,
@@ -147,6 +198,9 @@ def top_k_dot(queries: DataFrame, targets: DataFrame, *, query_id: str, target_i
     gets ``min(k, available targets)`` rows.
     """
     spark = queries.sparkSession
+    # The targets (an item factor table) are materialised once: their count
+    # sizes the chunks and the replicated scan below reads the stored copy.
+    targets = targets.where(F.col(features).isNotNull()).select(target_col, features).checkpoint()
     n_targets = targets.count()
     n_chunks = max(1, math.ceil(n_targets / target_chunk_rows))
     n_blocks = query_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -165,8 +219,17 @@ def top_k_dot(queries: DataFrame, targets: DataFrame, *, query_id: str, target_i
     t = t.withColumn("tc", F.pmod(F.xxhash64("tid"), F.lit(n_chunks)).cast("int"))
     t = t.withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
 
-    ranked = (q.groupBy("qb", "tc")
-              .cogroup(t.groupBy("qb", "tc"))
+    # One shuffle partition per (query block, target chunk) group: the
+    # group's key is chosen so that hash partitioning sends group i to
+    # partition i, and a repartition with an explicit count is never
+    # coalesced by adaptive execution, so every group gets its own task.
+    n_groups = n_blocks * n_chunks
+    keys = F.array(*[F.lit(k).cast("bigint") for k in spread_keys(spark, n_groups)])
+    group_key = F.element_at(keys, (F.col("qb") * n_chunks + F.col("tc") + 1).cast("int"))
+    q = q.withColumn("_g", group_key).repartition(n_groups, "_g")
+    t = t.withColumn("_g", group_key).repartition(n_groups, "_g")
+    ranked = (q.groupBy("_g")
+              .cogroup(t.groupBy("_g"))
               .applyInPandas(_group_ranker(exclude_col is not None, cells_per_batch),
                              RESULT_SCHEMA))
     if n_chunks > 1:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.operators.aliases import alias_map, canonicalize
 from tastemap.operators.catalog import display_names
 from tastemap.operators.splits import assign_splits
+from tastemap.session import work_root
 from tastemap.sources import tables
 
 SPLIT_SEED = 13
@@ -38,6 +43,38 @@ def splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_splits(plays(spark, data_dir), SPLIT_SEED, SPLIT_WEIGHTS)
 
 
+def _data_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(tables.table_path(data_dir, tables.PLAY_COUNTS))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(path)
+    return f"{os.path.abspath(data_dir)}|{status.getLen()}|{status.getModificationTime()}"
+
+
+def data_key(spark: SparkSession, data_dir: str, **parts) -> str:
+    """A short key for tables derived from a data folder with given parameters."""
+    text = json.dumps({"data": _data_fingerprint(spark, data_dir), **parts}, sort_keys=True)
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
+
+
+def stored_splits(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
+    """The split table, written once per data folder and reused by every job.
+
+    Computing the split hashes every play row; writing it once (spread over
+    ``files`` files, by default the shuffle partition count) lets later
+    jobs scan it in parallel without recomputing, and cuts their lineage.
+    """
+    path = os.path.join(work_root(spark), "splits",
+                        data_key(spark, data_dir, seed=SPLIT_SEED, weights=list(SPLIT_WEIGHTS)))
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(marker):
+        n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        splits(spark, data_dir).repartition(n).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct alias-corrected artist ids of all plays: ``artist_id``."""
     return (corrected_plays(spark, data_dir).groupBy("artist_id")

@@ -13,7 +13,8 @@ from tastemap.operators.factors import norm
 from tastemap.operators.ranking import top_k_dot
 from tastemap.operators.training import AlsParams, factors_long
 from tastemap.plans import common
-from tastemap.plans.models import all_plays_model, stored_splits, train_split_model
+from tastemap.plans.common import stored_splits
+from tastemap.plans.models import all_plays_model, train_split_model
 from tastemap.session import job_dir
 from tastemap.sources import tables
 

@@ -10,7 +10,6 @@ the folder.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 
@@ -20,31 +19,8 @@ from pyspark.sql import functions as F
 
 from tastemap.operators.training import AlsParams, factor_tables, fit_implicit_als
 from tastemap.plans import common, ledger
+from tastemap.plans.common import data_key, stored_splits
 from tastemap.session import work_root
-from tastemap.sources import tables
-
-
-def _data_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(tables.table_path(data_dir, tables.PLAY_COUNTS))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(path)
-    return f"{os.path.abspath(data_dir)}|{status.getLen()}|{status.getModificationTime()}"
-
-
-def _key(spark: SparkSession, data_dir: str, **parts) -> str:
-    text = json.dumps({"data": _data_fingerprint(spark, data_dir), **parts}, sort_keys=True)
-    return hashlib.sha1(text.encode()).hexdigest()[:16]
-
-
-def stored_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The split table, written once per data folder and reused afterwards."""
-    path = os.path.join(work_root(spark), "splits",
-                        _key(spark, data_dir, seed=common.SPLIT_SEED,
-                             weights=list(common.SPLIT_WEIGHTS)))
-    if not ledger.path_exists(spark, os.path.join(path, "_SUCCESS")):
-        common.splits(spark, data_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
 
 
 class FittedModel:
@@ -76,7 +52,7 @@ def train_split_model(spark: SparkSession, data_dir: str, params: AlsParams = Al
                       ) -> FittedModel:
     """ALS on every train row of the split (uncorrected ids, copies unmerged)."""
     path = os.path.join(work_root(spark), "models",
-                        "train-" + _key(spark, data_dir, scope="train", **params.as_dict()))
+                        "train-" + data_key(spark, data_dir, scope="train", **params.as_dict()))
     train = stored_splits(spark, data_dir).where(F.col("split") == "train")
     return fit_or_load(spark, train, path, params)
 
@@ -85,5 +61,5 @@ def all_plays_model(spark: SparkSession, data_dir: str, params: AlsParams = AlsP
                     ) -> FittedModel:
     """ALS on all alias-corrected plays."""
     path = os.path.join(work_root(spark), "models",
-                        "all-" + _key(spark, data_dir, scope="all-corrected", **params.as_dict()))
+                        "all-" + data_key(spark, data_dir, scope="all-corrected", **params.as_dict()))
     return fit_or_load(spark, common.corrected_plays(spark, data_dir), path, params)

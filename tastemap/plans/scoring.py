@@ -21,7 +21,7 @@ from tastemap.plans import common
 
 
 def _standin(spark: SparkSession, data_dir: str):
-    sp = common.splits(spark, data_dir)
+    sp = common.stored_splits(spark, data_dir)
     users, items = standin_model(sp.where(F.col("split") == "train"))
     return sp, users, items
 
@@ -160,7 +160,7 @@ SELECT user_id, CAST(position AS INTEGER) AS position, artist_id, score FROM ran
 def popularity_baseline_overlap(spark: SparkSession, data_dir: str,
                                 heldout: str = "validation") -> DataFrame:
     """Top-X overlap of ranking artists by their number of train listeners."""
-    sp = common.splits(spark, data_dir)
+    sp = common.stored_splits(spark, data_dir)
     users, items = ev.popularity_factors(sp)
     universe = common.universe(spark, data_dir)
     return ev.evaluate(sp, universe, users, items, heldout)

@@ -34,6 +34,10 @@ def build_session(master: str | None = None, app_name: str = "tastemap",
         # Lets per-group top-k filters (ranking windows with a literal bound,
         # such as the distinct-count sketch) run per task before the shuffle.
         "spark.sql.optimizer.windowGroupLimitThreshold": "8192",
+        # Python tasks run one per core; keep numpy's BLAS single-threaded.
+        "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
+        "spark.executorEnv.OMP_NUM_THREADS": "1",
+        "spark.executorEnv.MKL_NUM_THREADS": "1",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

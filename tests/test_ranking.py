@@ -52,3 +52,19 @@ def test_distributed_top_k_independent_of_blocking(spark):
     expect = brute_force(users.user_id, users.features, users.k, users.excl, items.id, items.features)
     assert sorted((u, p, i, s) for u, p, i, s in a) == expect
     assert one.where(F.col("position") > 29).count() == 0
+
+
+def test_kernel_exact_on_float_factors_with_near_ties():
+    rng = np.random.default_rng(11)
+    q_ids = np.arange(30, dtype=np.int64)
+    t_ids = np.arange(2000, dtype=np.int64) * 3
+    q_vecs = rng.normal(size=(30, 10))
+    base = rng.normal(size=(200, 10))
+    # Targets in near-identical groups: scores differ by about 1e-9.
+    t_vecs = np.repeat(base, 10, axis=0) + rng.normal(scale=1e-10, size=(2000, 10))
+    q_k = rng.integers(1, 2100, 30)
+    q_excl = [list(rng.choice(t_ids, 30, replace=False)) for _ in range(30)]
+    got = top_k_exact(q_ids, q_vecs, q_k, q_excl, t_ids, t_vecs, cells_per_batch=5000)
+    rows = sorted(zip(got.qid.tolist(), got.position.tolist(), got.tid.tolist()))
+    expect = [(q, p, t) for q, p, t, _ in brute_force(q_ids, q_vecs, q_k, q_excl, t_ids, t_vecs)]
+    assert rows == expect
