@@ -17,27 +17,20 @@ def split_bucket(seed: int, *cols: Column) -> Column:
     share a bucket and reruns give the same split.
     """
     text = F.concat_ws(":", F.lit(str(seed)), *[c.cast("string") for c in cols])
-    digest = F.md5(text)
-    # The first eight lowercase hex digits as an unsigned integer, decoded
-    # arithmetically (cheaper than a base conversion through strings).
-    value = None
-    for i in range(8):
-        code = F.ascii(F.substring(digest, i + 1, 1))
-        digit = F.when(code < 58, code - 48).otherwise(code - 87).cast("bigint")
-        term = digit * F.lit(16 ** (7 - i))
-        value = term if value is None else value + term
-    return (value % 100).cast("int")
+    head = F.substring(F.md5(text), 1, 8)
+    return (F.conv(head, 16, 10).cast("bigint") % 100).cast("int")
 
 
 def split_label(bucket: Column, weights: Sequence[int] = (40, 40, 20),
                 names: Sequence[str] = ("train", "validation", "test")) -> Column:
-    """Map a 0..99 bucket to a split name by whole-percent weights."""
+    """Map a 0..99 bucket to a split name by whole-percent weights.
+
+    The bucket is looked up in a 100-entry label array built from the
+    weights, so the hash expression appears once in the plan (a chain of
+    comparisons would repeat it wherever a filter on the split is pushed
+    below the projection).
+    """
     if sum(weights) != 100 or len(weights) != len(names):
         raise ValueError("weights must be whole percents summing to 100, one per name")
-    expr = None
-    upper = 0
-    for weight, name in zip(weights[:-1], names[:-1]):
-        upper += weight
-        expr = (F.when(bucket < upper, F.lit(name)) if expr is None
-                else expr.when(bucket < upper, F.lit(name)))
-    return expr.otherwise(F.lit(names[-1])) if expr is not None else F.lit(names[-1])
+    labels = [name for weight, name in zip(weights, names) for _ in range(weight)]
+    return F.element_at(F.array(*[F.lit(x) for x in labels]), bucket + 1)

@@ -39,8 +39,9 @@ def split_preview(splits: DataFrame, n: int = 3, id_col: str = "artist_id") -> D
     limit before the shuffle and each split's window sees only n rows per
     task.
     """
-    w = Window.partitionBy("split").orderBy("user_id", id_col, "play_count",
-                                            "reported_at", "received_at")
+    w = Window.partitionBy("split").orderBy(
+        "user_id", id_col, "play_count", F.asc_nulls_last("reported_at"),
+        F.asc_nulls_last("received_at"))
     return (splits.withColumn("position", F.row_number().over(w))
             .where(F.col("position") <= n))
 

@@ -107,7 +107,8 @@ def split_preview(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
 SPLIT_PREVIEW_SQL = "WITH" + common.SPLITS_CTES + """
 SELECT split, CAST(position AS INTEGER) AS position, user_id, artist_id, play_count, reported_at, received_at
 FROM (SELECT *, row_number() OVER (PARTITION BY split ORDER BY user_id, artist_id, play_count,
-                                   reported_at, received_at) AS position FROM splits)
+                                   reported_at NULLS LAST, received_at NULLS LAST) AS position
+      FROM splits)
 WHERE position <= 3"""
 
 

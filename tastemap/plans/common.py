@@ -60,9 +60,8 @@ def data_key(spark: SparkSession, data_dir: str, **parts) -> str:
 def stored_splits(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
     """The split table, written once per data folder and reused by every job.
 
-    Computing the split hashes every play row; writing it once (spread over
-    ``files`` files, by default the shuffle partition count) lets later
-    jobs scan it in parallel without recomputing, and cuts their lineage.
+    Computing the split hashes every play row; writing it once lets later
+    jobs scan it without recomputing, and cuts their lineage.
     """
     path = os.path.join(work_root(spark), "splits",
                         data_key(spark, data_dir, seed=SPLIT_SEED, weights=list(SPLIT_WEIGHTS)))
@@ -71,7 +70,12 @@ def stored_splits(spark: SparkSession, data_dir: str, files: int | None = None)
     fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(marker):
         n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        splits(spark, data_dir).repartition(n).write.mode("overwrite").parquet(path)
+        table = splits(spark, data_dir)
+        # Large inputs already arrive in many splits; only a few-split input
+        # is spread out so later scans of the table run in parallel.
+        if table.rdd.getNumPartitions() < n // 2:
+            table = table.repartition(n)
+        table.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
