@@ -102,6 +102,45 @@ def evaluate(splits: DataFrame, universe: DataFrame, user_factors: DataFrame,
     return summarize(user_overlap(top, splits, heldout, id_col), splits, heldout)
 
 
+class PreparedEvaluation:
+    """The model-independent inputs of an evaluation, computed once.
+
+    Rank sweeps and grid searches score many models on one split; the
+    held-out cutoffs with each user's train items, the candidate universe
+    and the held-out pairs are the same for all of them, so they are
+    persisted once and released with :meth:`release`.
+    """
+
+    def __init__(self, splits: DataFrame, universe: DataFrame, heldout: str = VALIDATION,
+                 id_col: str = "artist_id"):
+        self.heldout = heldout
+        self.id_col = id_col
+        self.users = (heldout_cutoffs(splits, heldout, id_col).select("user_id", "x")
+                      .join(train_item_sets(splits, id_col), "user_id", "left")).persist()
+        self.universe = universe.select(F.col(id_col).alias("id")).persist()
+        self.pairs = heldout_pairs(splits, heldout, id_col).withColumn("_hit", F.lit(1)).persist()
+
+    def top_x(self, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
+        queries = self.users.join(
+            user_factors.select(F.col("id").alias("user_id"), "features"), "user_id")
+        targets = item_factors.join(self.universe, "id", "left_semi")
+        return top_k_dot(queries, targets, query_id="user_id", target_id=self.id_col,
+                         k_col="x", exclude_col="train_items")
+
+    def summary(self, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
+        top = self.top_x(user_factors, item_factors)
+        per_user = (top.join(self.pairs, ["user_id", self.id_col], "left")
+                    .groupBy("user_id").agg((F.count("_hit") / F.count(F.lit(1))).alias("overlap")))
+        marked = self.users.select("user_id").join(per_user, "user_id", "left")
+        return marked.agg(F.avg("overlap").alias("mean_overlap"),
+                          F.count("overlap").alias("n_users"),
+                          F.count_if(F.col("overlap").isNull()).alias("n_skipped"))
+
+    def release(self) -> None:
+        for df in (self.users, self.universe, self.pairs):
+            df.unpersist()
+
+
 def popularity_factors(splits: DataFrame, id_col: str = "artist_id"
                        ) -> tuple[DataFrame, DataFrame]:
     """A one-dimensional factor model that ranks items by train listeners.

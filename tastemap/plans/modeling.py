@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,17 +36,41 @@ def _evaluate_fitted(spark: SparkSession, data_dir: str, fitted, heldout: str) -
                        fitted.item_factors, heldout)
 
 
-def rank_sweep_validation(spark: SparkSession, data_dir: str, ranks=SWEEP_RANKS) -> DataFrame:
-    """Validation overlap of one ALS fit per rank, on one shared split."""
-    parts = []
-    for rank in ranks:
-        fitted = train_split_model(spark, data_dir, AlsParams(rank=rank))
-        summary = _evaluate_fitted(spark, data_dir, fitted, "validation")
-        parts.append(summary.select(F.lit(rank).cast("int").alias("rank"), *ev.SUMMARY_COLUMNS))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _score_settings(spark: SparkSession, data_dir: str, settings: list[AlsParams],
+                    heldout: str, parallelism: int) -> list[tuple]:
+    """Fit (or load) and evaluate each setting; several run as concurrent jobs.
+
+    The evaluation inputs are prepared once and shared.  Returns one
+    (params, mean_overlap, n_users, n_skipped) tuple per setting, in order.
+    """
+    prepared = ev.PreparedEvaluation(stored_splits(spark, data_dir),
+                                     common.universe(spark, data_dir), heldout)
+
+    def run(params: AlsParams) -> tuple:
+        fitted = train_split_model(spark, data_dir, params)
+        row = prepared.summary(fitted.user_factors, fitted.item_factors).first()
+        return params, row["mean_overlap"], row["n_users"], row["n_skipped"]
+
+    try:
+        if parallelism <= 1:
+            return [run(p) for p in settings]
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            return list(pool.map(run, settings))
+    finally:
+        prepared.release()
+
+
+def rank_sweep_validation(spark: SparkSession, data_dir: str, ranks=SWEEP_RANKS,
+                          parallelism: int = 3) -> DataFrame:
+    """Validation overlap of one ALS fit per rank, on one shared split.
+
+    Each fitted model stays in the model store for later scoring.
+    """
+    results = _score_settings(spark, data_dir, [AlsParams(rank=r) for r in ranks],
+                              "validation", parallelism)
+    return spark.createDataFrame(
+        [(p.rank, mean, n, skipped) for p, mean, n, skipped in results],
+        "rank int, mean_overlap double, n_users bigint, n_skipped bigint")
 
 
 def final_test_evaluation(spark: SparkSession, data_dir: str, rank: int = CHOSEN_RANK
@@ -62,22 +87,20 @@ GRID_ALPHAS = (0.01, 1.0, 40.0)
 
 
 def als_grid_search(spark: SparkSession, data_dir: str, ranks=GRID_RANKS,
-                    reg_params=GRID_REG_PARAMS, alphas=GRID_ALPHAS) -> DataFrame:
+                    reg_params=GRID_REG_PARAMS, alphas=GRID_ALPHAS,
+                    parallelism: int = 4) -> DataFrame:
     """Validation overlap over rank x regParam x alpha; flags the best setting.
 
     Spark's tuners split the data themselves and score only held-out pairs,
-    while this metric ranks all unseen items, so the grid is walked here,
-    one fit and one distributed evaluation per setting, on one split.
+    while this metric ranks all unseen items, so the grid is walked here:
+    one distributed fit and one distributed evaluation per setting, on one
+    split, with a few settings in flight at once.
     """
-    rows = []
-    for rank in ranks:
-        for reg in reg_params:
-            for alpha in alphas:
-                fitted = train_split_model(spark, data_dir,
-                                           AlsParams(rank=rank, reg_param=reg, alpha=alpha))
-                s = _evaluate_fitted(spark, data_dir, fitted, "validation").first()
-                rows.append((rank, float(reg), float(alpha), s["mean_overlap"],
-                             s["n_users"], s["n_skipped"]))
+    settings = [AlsParams(rank=r, reg_param=reg, alpha=a)
+                for r in ranks for reg in reg_params for a in alphas]
+    results = _score_settings(spark, data_dir, settings, "validation", parallelism)
+    rows = [(p.rank, float(p.reg_param), float(p.alpha), mean, n, skipped)
+            for p, mean, n, skipped in results]
     scored = [r for r in rows if r[3] is not None]
     best = min(scored, key=lambda r: (-r[3], r[0], r[1], r[2])) if scored else None
     data = [(*r, best is not None and r[:3] == best[:3]) for r in rows]
