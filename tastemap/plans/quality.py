@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemap.session import job_dir
 from tastemap.sources import tables
 from tastemap.sources.text import parse_play_count_lines
 
@@ -33,12 +34,16 @@ def play_rule_flags() -> dict:
     }
 
 
-def validate_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_play_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                         ) -> DataFrame:
     """Rows breaking each rule that training relies on, all seven rules listed.
 
+    Rows breaking a rule (other than being an exact copy) are written to a
+    quarantine table with the rule names, the rest to the clean table.
     Rule counts come from one grouped pass: rows are first grouped by their
     full content (nulls equal), which also yields the exact-copy count.
     """
+    write_validated_plays(spark, data_dir, out_dir or job_dir(spark, "validated_plays"))
     raw = tables.play_counts(spark, data_dir)
     flags = play_rule_flags()
     grouped = raw.groupBy(*PLAY_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))

@@ -152,3 +152,14 @@ def test_daily_append_is_idempotent(spark, tmp_out):
     got = spark.read.parquet(table)
     assert got.count() == rows.count() == 12
     assert got.where("arrival_date = DATE'2025-03-03'").count() == 6
+
+
+def test_validation_writes_quarantine_and_clean(spark, small_dir, tmp_out):
+    from tastemap.plans import quality
+
+    counts = {r.rule: r.n_rows for r in quality.validate_play_counts(spark, small_dir, tmp_out).collect()}
+    held = spark.read.parquet(os.path.join(tmp_out, "quarantine"))
+    clean = spark.read.parquet(os.path.join(tmp_out, "clean"))
+    total = spark.read.parquet(os.path.join(small_dir, "play_counts.parquet")).count()
+    assert held.count() + clean.count() == total
+    assert held.where(F.array_contains("rules", "null_artist")).count() == counts["null_artist"]

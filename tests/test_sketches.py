@@ -81,3 +81,13 @@ def test_quantile_rank_bound(spark, data_root):
             hi = np.searchsorted(values, v, "right")
             slack = max(1, 0.01 * n)
             assert lo <= hi and lo - slack <= target <= hi + slack
+
+
+def test_sampled_estimate_within_four_standard_errors(spark, data_root):
+    from tastemap.plans import scoring
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    est = scoring.sampled_overlap_estimate(spark, data_dir, fraction=0.5).first()
+    exact = scoring.evaluate_model(spark, data_dir).first().mean_overlap
+    assert est.n_sampled > 0
+    assert abs(est.mean_overlap_est - exact) <= 4 * est.std_error + 1e-9
