@@ -115,6 +115,9 @@ def matrix_profile(plays: DataFrame) -> DataFrame:
 def hot_keys(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
     """User and artist ids holding at least ``min_share`` of all rows."""
     n_total = raw.count()
+    if n_total == 0:
+        return raw.sparkSession.createDataFrame(
+            [], "key_type string, key_value bigint, n_rows bigint, share double")
     threshold = min_share * n_total
     parts = []
     for key in ("user_id", "artist_id"):

@@ -57,14 +57,19 @@ def data_key(spark: SparkSession, data_dir: str, **parts) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
+def stored_splits_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the split table of a data folder is kept under the work folder."""
+    return os.path.join(work_root(spark), "splits",
+                        data_key(spark, data_dir, seed=SPLIT_SEED, weights=list(SPLIT_WEIGHTS)))
+
+
 def stored_splits(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
     """The split table, written once per data folder and reused by every job.
 
     Computing the split hashes every play row; writing it once lets later
     jobs scan it without recomputing, and cuts their lineage.
     """
-    path = os.path.join(work_root(spark), "splits",
-                        data_key(spark, data_dir, seed=SPLIT_SEED, weights=list(SPLIT_WEIGHTS)))
+    path = stored_splits_path(spark, data_dir)
     jvm = spark.sparkContext._jvm
     marker = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
     fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -241,7 +241,7 @@ def append_play_deliveries(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def append_by_arrival_day(spark: SparkSession, rows: DataFrame, out_dir: str,
-                          days_per_commit: int = 92) -> str:
+                          days_per_commit: int = 184) -> str:
     """Load rows into ``<out_dir>/curated`` partitioned by UTC arrival date.
 
     Pending days (not in the ledger) are loaded in date order, a group of
@@ -256,7 +256,13 @@ def append_by_arrival_day(spark: SparkSession, rows: DataFrame, out_dir: str,
     pending = [d for d in days if d not in done]
     for start in range(0, len(pending), days_per_commit):
         group = pending[start:start + days_per_commit]
-        batch = dated.where(F.col("arrival_date").isin([F.lit(d).cast("date") for d in group]))
+        # The arrival-time range lets the scan skip row groups outside the
+        # batch (rows are stored in arrival order); the date list is exact.
+        batch = dated.where((F.col("received_at") >= F.lit(group[0]).cast("date").cast("timestamp")
+                             - F.expr("INTERVAL 1 DAY"))
+                            & (F.col("received_at") < F.date_add(F.lit(group[-1]).cast("date"), 2)
+                               .cast("timestamp"))
+                            & F.col("arrival_date").isin([F.lit(d).cast("date") for d in group]))
         _overwrite_partitions(batch, table, "arrival_date")
         ledger.record_keys(spark, ledger_dir, group)
     if not ledger.path_exists(spark, table):
