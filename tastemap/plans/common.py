@@ -69,19 +69,18 @@ def stored_splits(spark: SparkSession, data_dir: str, files: int | None = None)
     Computing the split hashes every play row; writing it once lets later
     jobs scan it without recomputing, and cuts their lineage.
     """
-    path = stored_splits_path(spark, data_dir)
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(marker):
+    from tastemap.plans import ledger
+
+    def build(path: str) -> None:
         n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
         table = splits(spark, data_dir)
         # Large inputs already arrive in many splits; only a few-split input
         # is spread out so later scans of the table run in parallel.
         if table.rdd.getNumPartitions() < n // 2:
             table = table.repartition(n)
-        table.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        table.write.parquet(path)
+
+    return spark.read.parquet(ledger.build_once(spark, stored_splits_path(spark, data_dir), build))
 
 
 def universe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """Ingest jobs: raw text deliveries into typed tables, and incremental loads.
 
 Every job here can be stopped and rerun.  Typed rows and quarantined lines
-are written per batch with overwrite semantics and the batch is recorded
-in a ledger (:mod:`tastemap.plans.ledger`) only after its write committed,
-so a rerun skips finished batches and redoes a half-written one.
+are written per batch into fresh folders and the batch is recorded in a
+ledger (:mod:`tastemap.plans.ledger`) only after its write committed;
+readers take recorded batches only, so a rerun skips finished batches and
+redoes a half-written one without deleting anything.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,53 +40,55 @@ def ingest_play_count_lines(spark: SparkSession, data_dir: str,
     Returns the typed table as written (one row per valid line).
     """
     out_dir = out_dir or job_dir(spark, "play_count_ingest")
-    paths = load_play_count_lines(spark, tables.play_count_lines(spark, data_dir), out_dir)
-    return spark.read.parquet(paths["typed"]).select(*TYPED_PLAY_COLUMNS)
+    load_play_count_lines(spark, tables.play_count_lines(spark, data_dir), out_dir)
+    return read_loaded(spark, out_dir, "typed").select(*TYPED_PLAY_COLUMNS)
+
+
+LOADED_SCHEMAS = {
+    "typed": "file_name string, line_no bigint, user_id bigint, artist_id bigint, "
+             "play_count bigint",
+    "quarantine": "file_name string, line_no bigint, line string, reason string",
+    "file_counts": "file_name string, n_valid bigint, n_invalid bigint",
+}
 
 
 def load_play_count_lines(spark: SparkSession, lines: DataFrame, out_dir: str,
-                          files_per_commit: int = 500) -> dict[str, str]:
-    """Load text lines file by file into typed, quarantine and per-file count tables.
+                          files_per_commit: int = 500) -> None:
+    """Load text lines, a group of files per commit, into typed, quarantine and
+    per-file count tables under ``out_dir``.
 
-    Files are committed in groups; each group is written with dynamic
-    partition overwrite (partitioned by file) and then recorded, so a
-    restart neither loses nor repeats lines.
+    Each group is written to fresh folders and then recorded in the ledger
+    together with its files, so a restart skips recorded files, rewrites an
+    unrecorded group into new folders and never loses or repeats a line.
     """
-    paths = {name: os.path.join(out_dir, name)
-             for name in ("typed", "quarantine", "file_counts", "_ledger")}
-    done = ledger.committed_keys(spark, paths["_ledger"])
+    ledger_dir = os.path.join(out_dir, "_ledger")
+    done = ledger.committed_keys(spark, ledger_dir)
     files = sorted(r["file_name"] for r in lines.select("file_name").distinct().collect())
-    pending = [f for f in files if f not in done]
+    pending = [f for f in files if f"file={f}" not in done]
     for start in range(0, len(pending), files_per_commit):
         group = pending[start:start + files_per_commit]
         parsed = parse_play_count_lines(lines.where(F.col("file_name").isin(group))).persist()
-        _overwrite_partitions(parsed.where("valid").select(*TYPED_PLAY_COLUMNS),
-                              paths["typed"], "file_name")
-        _overwrite_partitions(quarantine(parsed), paths["quarantine"], "file_name")
-        counts = parsed.groupBy("file_name").agg(
+        commit = "c" + uuid.uuid4().hex
+        parsed.where("valid").select(*TYPED_PLAY_COLUMNS).write.parquet(
+            os.path.join(out_dir, "typed", f"commit={commit}"))
+        quarantine(parsed).write.parquet(os.path.join(out_dir, "quarantine", f"commit={commit}"))
+        parsed.groupBy("file_name").agg(
             F.count_if(F.col("valid")).alias("n_valid"),
-            F.count_if(~F.col("valid")).alias("n_invalid"))
-        _overwrite_partitions(counts, paths["file_counts"], "file_name")
+            F.count_if(~F.col("valid")).alias("n_invalid")).write.parquet(
+            os.path.join(out_dir, "file_counts", f"commit={commit}"))
         parsed.unpersist()
-        ledger.record_keys(spark, paths["_ledger"], group)
-    for name in ("typed", "quarantine", "file_counts"):
-        if not ledger.path_exists(spark, paths[name]):
-            _empty_like(spark, name).write.mode("overwrite").parquet(paths[name])
-    return paths
-
-
-def _empty_like(spark: SparkSession, name: str) -> DataFrame:
-    schemas = {
-        "typed": "file_name string, line_no bigint, user_id bigint, artist_id bigint, play_count bigint",
-        "quarantine": "file_name string, line_no bigint, line string, reason string",
-        "file_counts": "file_name string, n_valid bigint, n_invalid bigint",
-    }
-    return spark.createDataFrame([], schemas[name])
+        ledger.record_keys(spark, ledger_dir, [f"commit={commit}"] + [f"file={f}" for f in group])
 
 
-def _overwrite_partitions(df: DataFrame, path: str, key: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(key).parquet(path))
+def read_loaded(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The committed rows of one table written by :func:`load_play_count_lines`."""
+    done = ledger.committed_keys(spark, os.path.join(out_dir, "_ledger"))
+    commits = sorted(k for k in done if k.startswith("commit="))
+    if not commits:
+        return spark.createDataFrame([], LOADED_SCHEMAS[name])
+    base = os.path.join(out_dir, name)
+    return (spark.read.option("basePath", base)
+            .parquet(*[os.path.join(base, c) for c in commits]).drop("commit"))
 
 
 INGEST_PLAY_COUNT_LINES_SQL = "WITH" + PLAY_LINES_CTES + """
@@ -101,8 +105,8 @@ def ingest_artist_lines(spark: SparkSession, data_dir: str,
     out_dir = out_dir or job_dir(spark, "artist_ingest")
     lines = tables.artist_lines(spark, data_dir)
     catalog_path = os.path.join(out_dir, "catalog")
-    artist_catalog(lines).write.mode("overwrite").parquet(catalog_path)
-    quarantine(parse_artist_lines(lines)).write.mode("overwrite").parquet(
+    artist_catalog(lines).write.parquet(catalog_path)
+    quarantine(parse_artist_lines(lines)).write.parquet(
         os.path.join(out_dir, "quarantine"))
     return spark.read.parquet(catalog_path).select("artist_id", "name", "names")
 
@@ -132,8 +136,8 @@ def ingest_alias_lines(spark: SparkSession, data_dir: str,
     out_dir = out_dir or job_dir(spark, "alias_ingest")
     lines = tables.alias_lines(spark, data_dir)
     map_path = os.path.join(out_dir, "alias_map")
-    alias_map(lines).write.mode("overwrite").parquet(map_path)
-    quarantine(parse_alias_lines(lines)).write.mode("overwrite").parquet(
+    alias_map(lines).write.parquet(map_path)
+    quarantine(parse_alias_lines(lines)).write.parquet(
         os.path.join(out_dir, "quarantine"))
     return spark.read.parquet(map_path).select("alias_id", "canonical_id", "targets")
 
@@ -169,29 +173,31 @@ def apply_alias_files(spark: SparkSession, lines: DataFrame, state_dir: str,
     """Apply pending alias files to the keyed table; returns the current snapshot path.
 
     Each commit merges the next files (in file_name order) into the latest
-    snapshot and writes a new snapshot, then records the files as applied.
-    Within a commit, the last valid line per alias wins and its valid lines
-    are counted, which equals applying the files one after another.
-    Invalid lines are quarantined and change nothing.
+    snapshot, writes a new snapshot to a fresh folder and then records the
+    files and the snapshot, so a restart resumes after the last recorded
+    commit.  Within a commit, the last valid line per alias wins and its
+    valid lines are counted, which equals applying the files one after
+    another.  Invalid lines are quarantined and change nothing.
     """
     ledger_dir = os.path.join(state_dir, "_ledger")
     applied = ledger.committed_keys(spark, ledger_dir)
-    versions = sorted(int(k.split("=", 1)[1]) for k in applied if k.startswith("version="))
-    version = versions[-1] if versions else 0
+    snapshots = sorted((int(k.split("=")[1].split(":")[0]), k.split(":", 1)[1])
+                       for k in applied if k.startswith("version="))
+    version, current = snapshots[-1] if snapshots else (0, None)
     done_files = {k.split("=", 1)[1] for k in applied if k.startswith("file=")}
     files = sorted(r["file_name"] for r in lines.select("file_name").distinct().collect())
     pending = [f for f in files if f not in done_files]
     step = files_per_commit or max(1, len(pending))
     for start in range(0, len(pending), step):
         group = pending[start:start + step]
-        parsed = parse_alias_lines(lines.where(F.col("file_name").isin(group)))
-        quarantine(parsed).write.mode("overwrite").parquet(
-            os.path.join(state_dir, "quarantine", f"v{version + 1:06d}"))
-        updates = alias_map(lines.where(F.col("file_name").isin(group))).select(
+        batch = lines.where(F.col("file_name").isin(group))
+        quarantine(parse_alias_lines(batch)).write.parquet(
+            ledger.new_attempt(os.path.join(state_dir, "quarantine")))
+        updates = alias_map(batch).select(
             "alias_id", F.col("canonical_id").alias("_new"),
             F.col("source_file").alias("_src"), F.col("n_lines").alias("_cnt"))
-        if version:
-            old = spark.read.parquet(os.path.join(state_dir, f"v{version:06d}"))
+        if current:
+            old = spark.read.parquet(current)
             merged = old.join(updates, "alias_id", "full_outer").select(
                 "alias_id",
                 F.coalesce(F.col("_new"), F.col("canonical_id")).alias("canonical_id"),
@@ -203,14 +209,15 @@ def apply_alias_files(spark: SparkSession, lines: DataFrame, state_dir: str,
                                     F.col("_src").alias("source_file"),
                                     F.col("_cnt").alias("n_updates"))
         version += 1
-        merged.write.mode("overwrite").parquet(os.path.join(state_dir, f"v{version:06d}"))
+        current = ledger.new_attempt(os.path.join(state_dir, f"v{version:06d}"))
+        merged.write.parquet(current)
         ledger.record_keys(spark, ledger_dir,
-                           [f"version={version}"] + [f"file={f}" for f in group])
-    if version == 0:
+                           [f"version={version}:{current}"] + [f"file={f}" for f in group])
+    if current is None:
+        current = ledger.new_attempt(os.path.join(state_dir, "empty"))
         spark.createDataFrame([], "alias_id bigint, canonical_id bigint, source_file string, "
-                                  "n_updates bigint").write.mode("overwrite").parquet(
-            os.path.join(state_dir, f"v{version:06d}"))
-    return os.path.join(state_dir, f"v{version:06d}")
+                                  "n_updates bigint").write.parquet(current)
+    return current
 
 
 UPSERT_ALIAS_MAP_SQL = """
@@ -235,25 +242,26 @@ def append_play_deliveries(spark: SparkSession, data_dir: str, out_dir: str | No
                            ) -> DataFrame:
     """Append play rows one arrival day at a time to a curated table; returns it."""
     out_dir = out_dir or job_dir(spark, "play_deliveries")
-    table = append_by_arrival_day(spark, tables.play_counts(spark, data_dir), out_dir)
-    return spark.read.parquet(table).select(
+    return append_by_arrival_day(spark, tables.play_counts(spark, data_dir), out_dir).select(
         "user_id", "artist_id", "play_count", "reported_at", "received_at", "arrival_date")
 
 
 def append_by_arrival_day(spark: SparkSession, rows: DataFrame, out_dir: str,
-                          days_per_commit: int = 184) -> str:
-    """Load rows into ``<out_dir>/curated`` partitioned by UTC arrival date.
+                          days_per_commit: int = 184) -> DataFrame:
+    """Load rows into a curated table partitioned by UTC arrival date; returns it.
 
     Pending days (not in the ledger) are loaded in date order, a group of
-    days per job with dynamic partition overwrite, then recorded.  Copies
-    are kept and nothing is filtered.
+    days per job into a fresh commit folder, then recorded with the days.
+    A restart skips recorded days and loads a half-written group again into
+    a new folder, so every row is present exactly as often as in the input.
+    Copies are kept and nothing is filtered.
     """
     table = os.path.join(out_dir, "curated")
     ledger_dir = os.path.join(out_dir, "_ledger")
     dated = rows.withColumn("arrival_date", utc_date(F.col("received_at")))
     done = ledger.committed_keys(spark, ledger_dir)
     days = sorted(str(r["arrival_date"]) for r in dated.select("arrival_date").distinct().collect())
-    pending = [d for d in days if d not in done]
+    pending = [d for d in days if f"day={d}" not in done]
     for start in range(0, len(pending), days_per_commit):
         group = pending[start:start + days_per_commit]
         # The arrival-time range lets the scan skip row groups outside the
@@ -263,11 +271,14 @@ def append_by_arrival_day(spark: SparkSession, rows: DataFrame, out_dir: str,
                             & (F.col("received_at") < F.date_add(F.lit(group[-1]).cast("date"), 2)
                                .cast("timestamp"))
                             & F.col("arrival_date").isin([F.lit(d).cast("date") for d in group]))
-        _overwrite_partitions(batch, table, "arrival_date")
-        ledger.record_keys(spark, ledger_dir, group)
-    if not ledger.path_exists(spark, table):
-        dated.limit(0).write.mode("overwrite").partitionBy("arrival_date").parquet(table)
-    return table
+        commit = "c" + uuid.uuid4().hex
+        batch.write.partitionBy("arrival_date").parquet(os.path.join(table, f"commit={commit}"))
+        ledger.record_keys(spark, ledger_dir, [f"commit={commit}"] + [f"day={d}" for d in group])
+    commits = sorted(k for k in ledger.committed_keys(spark, ledger_dir) if k.startswith("commit="))
+    if not commits:
+        return dated.limit(0)
+    return (spark.read.option("basePath", table)
+            .parquet(*[os.path.join(table, c) for c in commits]).drop("commit"))
 
 
 APPEND_PLAY_DELIVERIES_SQL = """

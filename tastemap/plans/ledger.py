@@ -1,9 +1,10 @@
 """Commit ledger for incremental loads.
 
-A load writes a batch of rows, then records the batch keys it committed.
-On a rerun the recorded keys are skipped; a batch written but not recorded
-(a stop between the two steps) is written again with overwrite semantics,
-so nothing is loaded twice.  The ledger is a folder of small JSON datasets
+A load writes a batch of rows into a fresh folder, then records the batch
+keys it committed.  On a rerun the recorded keys are skipped; a batch
+written but not recorded (a stop between the two steps) is written again
+into a new folder and the unrecorded one is never read, so nothing is
+loaded twice and nothing is deleted.  The ledger is a folder of small JSON datasets
 written by Spark jobs; a dataset counts only once its job has committed.
 """
 
@@ -43,3 +44,30 @@ def record_keys(spark: SparkSession, ledger_dir: str, keys: list[str]) -> None:
         return
     entry = os.path.join(ledger_dir, f"entry-{uuid.uuid4().hex}")
     spark.createDataFrame([(k,) for k in keys], _LEDGER_SCHEMA).coalesce(1).write.json(entry)
+
+
+def new_attempt(base: str, name: str = "attempt") -> str:
+    """A fresh folder for one write attempt under ``base`` (``<name>=<id>``).
+
+    Writers never reuse or delete a folder: a rerun writes a new attempt
+    and readers take only attempts recorded in the ledger, so a partial
+    attempt of a stopped run is simply ignored.
+    """
+    return os.path.join(base, f"{name}=a{uuid.uuid4().hex}")
+
+
+def build_once(spark: SparkSession, base: str, build) -> str:
+    """Path of the committed build under ``base``; builds and records it if absent.
+
+    ``build(path)`` writes the content into a fresh folder.  When several
+    committed builds exist (concurrent first runs), the smallest path wins,
+    so every reader sees the same one.
+    """
+    ledger_dir = os.path.join(base, "_ledger")
+    done = committed_keys(spark, ledger_dir)
+    if done:
+        return min(done)
+    path = new_attempt(base)
+    build(path)
+    record_keys(spark, ledger_dir, [path])
+    return min(committed_keys(spark, ledger_dir))

@@ -185,7 +185,7 @@ def serve_rec_requests(spark: SparkSession, data_dir: str, out_dir: str | None =
     answers, unanswered = answer_requests(spark, data_dir, tables.rec_requests(spark, data_dir),
                                           fitted)
     out_dir = out_dir or job_dir(spark, "serve_requests")
-    unanswered.write.mode("overwrite").parquet(os.path.join(out_dir, "unanswered"))
+    unanswered.write.parquet(os.path.join(out_dir, "unanswered"))
     return answers
 
 
@@ -203,7 +203,7 @@ def recommend_all_users(spark: SparkSession, data_dir: str, n: int = 10,
                     exclude_col="played")
     out_dir = out_dir or job_dir(spark, "recommend_all_users")
     path = os.path.join(out_dir, "recommendations")
-    top.select("user_id", "position", "artist_id", "score").write.mode("overwrite").parquet(path)
+    top.select("user_id", "position", "artist_id", "score").write.parquet(path)
     return spark.read.parquet(path)
 
 

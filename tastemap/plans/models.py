@@ -35,17 +35,17 @@ class FittedModel:
 
 def fit_or_load(spark: SparkSession, train: DataFrame, path: str, params: AlsParams,
                 id_col: str = "artist_id") -> FittedModel:
-    """Fit on ``train`` unless a committed model exists at ``path``; persist it."""
-    marker = os.path.join(path, "_COMMITTED")
-    if not ledger.path_exists(spark, marker):
+    """Fit on ``train`` unless a committed model exists under ``path``; persist it."""
+    def build(target: str) -> None:
         model = fit_implicit_als(train, params, item_col=id_col)
-        model.write().overwrite().save(os.path.join(path, "model"))
+        model.write().save(os.path.join(target, "model"))
         users, items = factor_tables(model)
-        users.write.mode("overwrite").parquet(os.path.join(path, "user_factors"))
-        items.write.mode("overwrite").parquet(os.path.join(path, "item_factors"))
+        users.write.parquet(os.path.join(target, "user_factors"))
+        items.write.parquet(os.path.join(target, "item_factors"))
         spark.createDataFrame([(json.dumps(params.as_dict()),)], "params string") \
-            .coalesce(1).write.mode("overwrite").json(marker)
-    return FittedModel(spark, path)
+            .coalesce(1).write.json(os.path.join(target, "params"))
+
+    return FittedModel(spark, ledger.build_once(spark, path, build))
 
 
 def train_split_model(spark: SparkSession, data_dir: str, params: AlsParams = AlsParams()

@@ -86,8 +86,8 @@ def write_validated_plays(spark: SparkSession, data_dir: str, out_dir: str) -> d
     marked = raw.withColumn("rules", broken)
     paths = {"quarantine": os.path.join(out_dir, "quarantine"),
              "clean": os.path.join(out_dir, "clean")}
-    marked.where(F.size("rules") > 0).write.mode("overwrite").parquet(paths["quarantine"])
-    marked.where(F.size("rules") == 0).drop("rules").write.mode("overwrite").parquet(paths["clean"])
+    marked.where(F.size("rules") > 0).write.parquet(paths["quarantine"])
+    marked.where(F.size("rules") == 0).drop("rules").write.parquet(paths["clean"])
     return paths
 
 

@@ -73,7 +73,7 @@ def run_user_totals(spark: SparkSession, source_dir: str, out_dir: str,
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         table.write(batch.drop("_min_count"), batch_id)
-        previous = _latest_top(spark, top.path, batch_id)
+        previous = _latest_top(spark, top, batch_id)
         negative = batch.where(F.col("_min_count") < 0).limit(1).count() > 0
         if previous is None or negative:
             candidates = table.read(spark).select("user_id", "total_plays")
@@ -93,18 +93,11 @@ def run_user_totals(spark: SparkSession, source_dir: str, out_dir: str,
     _run(totals.writeStream.outputMode("update").foreachBatch(upsert), _checkpoint(out_dir))
 
 
-def ledger_exists(spark: SparkSession, path: str) -> bool:
-    from tastemap.plans.ledger import path_exists
-    return path_exists(spark, path)
-
-
-def _latest_top(spark: SparkSession, path: str, before: int):
-    if not ledger_exists(spark, path):
+def _latest_top(spark: SparkSession, top: BatchLog, before: int):
+    log = top.read_with_batch(spark, before)
+    if log is None:
         return None
-    log = spark.read.parquet(path).where(F.col("batch_id") < before)
     last = log.agg(F.max("batch_id").alias("b")).first()["b"]
-    if last is None:
-        return None
     return log.where(F.col("batch_id") == last).drop("batch_id")
 
 
@@ -114,10 +107,8 @@ def read_user_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_top_listeners(spark: SparkSession, out_dir: str) -> DataFrame:
-    path = os.path.join(out_dir, "top_listeners")
-    log = spark.read.parquet(path)
-    last = log.agg(F.max("batch_id").alias("b")).first()["b"]
-    return log.where(F.col("batch_id") == last).select("position", "user_id", "total_plays")
+    top = _latest_top(spark, BatchLog(os.path.join(out_dir, "top_listeners")), None)
+    return top.select("position", "user_id", "total_plays")
 
 
 # -- exact-copy removal ---------------------------------------------------
@@ -200,7 +191,7 @@ def run_weekly_artist_plays(spark: SparkSession, source_dir: str, aliases: DataF
         newest = batch.agg(F.max("_seen").alias("m")).first()["m"]
         if newest is None:
             return
-        done_before = _closed_weeks(spark, closed.path, batch_id)
+        done_before = _closed_weeks(spark, closed, batch_id)
         cutoff = F.unix_seconds(F.lit(newest).cast("timestamp")) - F.lit(horizon)
         keyed = table.read(spark).where(F.unix_seconds("week_start") <= cutoff)
         if done_before is not None:
@@ -210,11 +201,9 @@ def run_weekly_artist_plays(spark: SparkSession, source_dir: str, aliases: DataF
     _run(per_listener.writeStream.outputMode("update").foreachBatch(upsert), _checkpoint(out_dir))
 
 
-def _closed_weeks(spark: SparkSession, path: str, before: int):
-    if not ledger_exists(spark, path):
-        return None
-    return (spark.read.parquet(path).where(F.col("batch_id") < before)
-            .select("week_start").distinct())
+def _closed_weeks(spark: SparkSession, closed: BatchLog, before: int):
+    log = closed.read_with_batch(spark, before)
+    return None if log is None else log.select("week_start").distinct()
 
 
 def read_weekly_from(per_listener: DataFrame) -> DataFrame:

@@ -122,10 +122,10 @@ def test_line_ingest_resumes_without_repeats(spark, tmp_out):
     ingest.load_play_count_lines(spark, lines.where("file_name <> 'c.txt'"), tmp_out + "-tmp")
     ingest.load_play_count_lines(spark, lines, tmp_out)
     ingest.load_play_count_lines(spark, lines, tmp_out)
-    typed = spark.read.parquet(os.path.join(tmp_out, "typed"))
+    typed = ingest.read_loaded(spark, tmp_out, "typed")
     assert sorted((r.file_name, r.line_no) for r in typed.collect()) == \
         [("a.txt", 1), ("b.txt", 1), ("b.txt", 2)]
-    held = spark.read.parquet(os.path.join(tmp_out, "quarantine"))
+    held = ingest.read_loaded(spark, tmp_out, "quarantine")
     assert sorted((r.file_name, r.reason) for r in held.collect()) == \
         [("a.txt", "too_few_fields"), ("c.txt", "empty_line")]
 
@@ -145,11 +145,10 @@ def test_alias_upserts_in_file_order(spark, tmp_out):
 
 def test_daily_append_is_idempotent(spark, tmp_out):
     rows = all_rows(spark, 3)
-    table = ingest.append_by_arrival_day(spark, rows.where(F.col("received_at") < ts(1)), tmp_out,
-                                         days_per_commit=1)
-    table = ingest.append_by_arrival_day(spark, rows, tmp_out, days_per_commit=1)
-    table = ingest.append_by_arrival_day(spark, rows, tmp_out)
-    got = spark.read.parquet(table)
+    ingest.append_by_arrival_day(spark, rows.where(F.col("received_at") < ts(1)), tmp_out,
+                                 days_per_commit=1)
+    ingest.append_by_arrival_day(spark, rows, tmp_out, days_per_commit=1)
+    got = ingest.append_by_arrival_day(spark, rows, tmp_out)
     assert got.count() == rows.count() == 12
     assert got.where("arrival_date = DATE'2025-03-03'").count() == 6
 
