@@ -89,7 +89,7 @@ def universe(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.lit(1).alias("_one")).select("artist_id"))
 
 
-# SQL building blocks of the reference queries (DuckDB dialect).  Each is a
+# SQL building blocks of the result-checking queries (DuckDB dialect).  Each is a
 # list of CTEs over the raw tables; queries append their own.
 ALIAS_MAP_CTES = """
 alias_parsed AS (
