@@ -35,6 +35,12 @@ def distinct_listeners_kmv(df: DataFrame, group_col: str, value_col: str, k: int
     evaluates per task before shuffling when ``k`` is within
     ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
+    spark = df.sparkSession
+    key = "spark.sql.optimizer.windowGroupLimitThreshold"
+    if int(spark.conf.get(key, "1000")) < k:
+        # Only widens an optimisation: without it one task would rank every
+        # row of a hot group instead of k rows per task.
+        spark.conf.set(key, str(k))
     hashed = df.select(group_col, F.xxhash64(F.col(value_col)).alias("_h"))
     w = Window.partitionBy(group_col).orderBy("_h")
     smallest = hashed.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= k)
