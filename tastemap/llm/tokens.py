@@ -5,9 +5,10 @@ from __future__ import annotations
 import functools
 import os
 import re
+import sys
+from array import array
 from collections.abc import Iterator
 
-import numpy as np
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -32,12 +33,23 @@ def pieces(text: bytes, size: int = 1 << 20) -> Iterator[bytes]:
         start = end
 
 
+def packed(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    values = array("I", ids)
+    if sys.byteorder == "big":
+        values.byteswap()
+    return values.tobytes()
+
+
 class TextEncoder(dict):
     """Encodes UTF-8 texts into packed unsigned 32-bit little-endian ids.
 
     A tokenizer that drops white space gives a text the ids of its words one
     after the other.  Each distinct word is then encoded once and remembered,
-    which is many times faster than encoding running text.  Tokenizers that
+    which is many times faster than encoding running text.  If the tokenizer also
+    ignores case and splits punctuation from letters, a word shares what is
+    remembered of its lower-case form and of the comma or full stop behind it,
+    and words of plain letters go straight to the vocabulary.  Tokenizers that
     keep white space get whole texts.
     """
 
@@ -48,18 +60,33 @@ class TextEncoder(dict):
         self.max_words = max_words
         self.max_word_bytes = max_word_bytes
         self.by_word = self._ids("\n an  ox's\t") == self._ids("an") + self._ids("ox's")
+        self.by_part = (self.by_word and self._ids("Oxen,") == self._ids("oxen") + self._ids(",")
+                        and self._ids("oxen") == self._plain_ids("oxen"))
 
     def _ids(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
+        return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _plain_ids(self, letters: str) -> bytes:
+        return packed([token.id for token in self.tokenizer.model.tokenize(letters)])
+
+    def _encode_word(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self.by_part:
+            if text[-1] in ",." and text[-2:-1].isalpha():
+                return self[word[:-1]] + self[word[-1:]]
+            if word != word.lower():
+                return self[word.lower()]
+            if text.isascii() and text.isalpha():
+                return self._plain_ids(text)
+        return self._ids(text)
 
     def __missing__(self, word: bytes) -> bytes:
-        packed = self._ids(word.decode())
+        ids = self._encode_word(word)
         if len(word) <= self.max_word_bytes:
             if len(self) >= self.max_words:
                 self.clear()
-            self[word] = packed
-        return packed
+            self[word] = ids
+        return ids
 
     def encode(self, text: bytes) -> bytes:
         if not self.by_word:
