@@ -16,6 +16,7 @@ SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
+MIN_PRIOR_DOCUMENTS = 10.0
 
 
 def bind(value: Column, use) -> Column:
@@ -77,8 +78,8 @@ def host_verdicts(measured: DataFrame, max_host_rate: float = 0.5) -> DataFrame:
 
     ``measured`` has ``host`` and ``base_failed`` per document.  The hosts' rates
     are taken as draws from a beta distribution whose mean and strength follow
-    from all hosts by the method of moments; a host's rate is its posterior mean,
-    so a handful of documents can't condemn a host.  One row per host:
+    from all hosts by the method of moments; a host's rate is its posterior mean.
+    The prior weighs at least ten documents, so a handful can't condemn a host.  One row per host:
     ``host``, ``documents``, ``failures``, ``failure_rate``, ``host_rejected``.
     """
     hosts = (measured.where("host is not null").groupBy("host")
@@ -86,15 +87,15 @@ def host_verdicts(measured: DataFrame, max_host_rate: float = 0.5) -> DataFrame:
     n, failures = F.col("documents").cast("double"), F.col("failures").cast("double")
     sums = hosts.agg(F.count("*").alias("hosts"), F.sum(n).alias("n"), F.sum(failures).alias("failures"),
                      F.sum(n * n).alias("squares"), F.sum(failures * failures / n).alias("spread")).first()
-    mean, strength = 0.0, 1.0
+    mean, strength = 0.0, MIN_PRIOR_DOCUMENTS
     if sums["hosts"]:
         mean = sums["failures"] / sums["n"]
         # Variation between hosts beyond what equal rates would show, as a correlation within hosts.
         chance = mean * (1 - mean)
         excess = sums["spread"] - sums["n"] * mean * mean - chance * (sums["hosts"] - 1)
         room = chance * (sums["n"] - sums["squares"] / sums["n"] - (sums["hosts"] - 1))
-        within = min(max(excess / room if room > 0 else 0.0, 1e-4), 0.99)
-        strength = (1 - within) / within
+        within = max(excess / room if room > 0 else 0.0, 1e-4)
+        strength = max((1 - within) / within, MIN_PRIOR_DOCUMENTS)
     rate = (failures + mean * strength) / (n + strength)
     return hosts.withColumn("failure_rate", rate).withColumn("host_rejected", rate > max_host_rate)
 
