@@ -43,28 +43,29 @@ def splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_splits(plays(spark, data_dir), SPLIT_SEED, SPLIT_WEIGHTS)
 
 
-def _data_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(tables.table_path(data_dir, tables.PLAY_COUNTS))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(path)
-    return f"{os.path.abspath(data_dir)}|{status.getLen()}|{status.getModificationTime()}"
+def table_files(spark: SparkSession, path: str) -> list[str]:
+    """Every file of a table with its length and modification time, in path order."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+    return sorted(found)
 
 
-def data_key(spark: SparkSession, data_dir: str, **parts) -> str:
-    """A short key for tables derived from a data folder with given parameters."""
-    text = json.dumps({"data": _data_fingerprint(spark, data_dir), **parts}, sort_keys=True)
-    return hashlib.sha1(text.encode()).hexdigest()[:16]
-
+def data_key(spark: SparkSession, data_dir: str, used: tuple[str, ...] = (tables.PLAY_COUNTS,), **parts) -> str:
+    """A short key for results derived from a data folder with given parameters.
 
-def stored_splits_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the split table of a data folder is kept under the work folder."""
-    return os.path.join(work_root(spark), "splits",
-                        data_key(spark, data_dir, seed=SPLIT_SEED, weights=list(SPLIT_WEIGHTS)))
+    It changes whenever a file of a table in ``used`` is added, removed or rewritten.
+    """
+    files = [table_files(spark, tables.table_path(data_dir, name)) for name in used]
+    text = json.dumps({"data": files, **parts}, sort_keys=True)
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
-def stored_splits(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
-    """The split table, written once per data folder and reused by every job.
+def stored_splits_path(spark: SparkSession, data_dir: str, files: int | None = None) -> str:
+    """The committed split table of a data folder, written on first use.
 
     Computing the split hashes every play row; writing it once lets later
     jobs scan it without recomputing, and cuts their lineage.
@@ -80,7 +81,13 @@ def stored_splits(spark: SparkSession, data_dir: str, files: int | None = None)
             table = table.repartition(n)
         table.write.parquet(path)
 
-    return spark.read.parquet(ledger.build_once(spark, stored_splits_path(spark, data_dir), build))
+    key = data_key(spark, data_dir, seed=SPLIT_SEED, weights=list(SPLIT_WEIGHTS))
+    return ledger.build_once(spark, os.path.join(work_root(spark), "splits", key), build)
+
+
+def stored_splits(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
+    """The split table, written once per state of the data folder and reused by every job."""
+    return spark.read.parquet(stored_splits_path(spark, data_dir, files))
 
 
 def universe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from tastemap.operators.training import AlsParams, factor_tables, fit_implicit_a
 from tastemap.plans import common, ledger
 from tastemap.plans.common import data_key, stored_splits
 from tastemap.session import work_root
+from tastemap.sources import tables
 
 
 class FittedModel:
@@ -61,5 +62,7 @@ def all_plays_model(spark: SparkSession, data_dir: str, params: AlsParams = AlsP
                     ) -> FittedModel:
     """ALS on all alias-corrected plays."""
     path = os.path.join(work_root(spark), "models",
-                        "all-" + data_key(spark, data_dir, scope="all-corrected", **params.as_dict()))
+                        "all-" + data_key(
+                            spark, data_dir, (tables.PLAY_COUNTS, tables.ALIAS_LINES),
+                            scope="all-corrected", **params.as_dict()))
     return fit_or_load(spark, common.corrected_plays(spark, data_dir), path, params)

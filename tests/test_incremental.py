@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemap.operators import activity
-from tastemap.plans import ingest
+from tastemap.operators.training import AlsParams
+from tastemap.plans import common, ingest, pipeline
 from tastemap.streaming import jobs
 
 T0 = dt.datetime(2025, 3, 3, 12, 0, 0)  # a Monday
@@ -162,3 +163,44 @@ def test_validation_writes_quarantine_and_clean(spark, small_dir, tmp_out):
     total = spark.read.parquet(os.path.join(small_dir, "play_counts.parquet")).count()
     assert held.count() + clean.count() == total
     assert held.where(F.array_contains("rules", "null_artist")).count() == counts["null_artist"]
+
+
+def _plays(spark, days):
+    """Made-up plays: for each day, (user, artist, count) rows received at noon."""
+    return spark.createDataFrame(
+        [(u, a, n, f"{day} 11:00:00", f"{day} 12:00:00") for day, rows in days for u, a, n in rows],
+        "user_id long, artist_id long, play_count long, reported_at string, received_at string"
+    ).withColumns({c: F.col(c).cast("timestamp") for c in ("reported_at", "received_at")})
+
+
+def test_daily_append_takes_rows_that_come_after_a_day_was_loaded(spark, tmp_out):
+    first = _plays(spark, [("2024-03-01", [(1, 1, 1), (1, 1, 1)]), ("2024-03-02", [(2, 1, 1)])])
+    later = _plays(spark, [("2024-03-01", [(1, 1, 1), (3, 1, 9)]), ("2024-03-04", [(2, 2, 2)])])
+    ingest.append_by_arrival_day(spark, first, tmp_out)
+    for _ in range(2):
+        found = ingest.append_by_arrival_day(spark, first.union(later), tmp_out).drop("arrival_date")
+        assert sorted(found.collect()) == sorted(first.union(later).collect())
+
+
+def test_stored_results_follow_added_files(spark, tmp_out):
+    table = os.path.join(tmp_out, "play_counts.parquet")
+    _plays(spark, [("2024-03-01", [(u, u % 3, 1) for u in range(20)])]).write.parquet(table)
+    assert common.stored_splits(spark, tmp_out).count() == 20
+    _plays(spark, [("2024-03-02", [(u, 7, 1) for u in range(5)])]).write.mode("append").parquet(table)
+    assert common.stored_splits(spark, tmp_out).count() == 25
+
+
+def test_model_refresh_handles_later_months_and_late_rows(spark, tmp_out):
+    out = os.path.join(tmp_out, "out")
+    _plays(spark, [("2024-12-01", [(u, u % 4, 2) for u in range(12)]),
+                   ("2025-01-05", [(20, 1, 1)])]).write.parquet(os.path.join(tmp_out, "play_counts.parquet"))
+    spark.createDataFrame([], "file_name string, line_no long, line string").write.parquet(
+        os.path.join(tmp_out, "alias_lines.parquet"))
+    params = AlsParams(rank=2, max_iter=1)
+    assert pipeline.incremental_model_refresh(spark, tmp_out, out, params=params).count() == 2
+    _plays(spark, [("2025-01-20", [(30, 2, 1)]), ("2025-02-02", [(31, 3, 1)])]).write.mode("append").parquet(
+        os.path.join(tmp_out, "play_counts.parquet"))
+    assert pipeline.incremental_model_refresh(spark, tmp_out, out, params=params).count() == 3
+    users, _ = pipeline.current_factors(spark, out)
+    assert {r["id"] for r in users.collect()} == {*range(12), 20, 30, 31}
+    assert pipeline.incremental_model_refresh(spark, tmp_out, out, params=params).count() == 3
