@@ -71,22 +71,26 @@ class SubwordModel(dict):
         return float(1 / (1 + np.exp(-np.clip(logit, -50, 50))))
 
 
-def fit_subword_model(texts: Sequence[str], labels: Sequence[int], *, updates: int = 1_000, rate: float = 2.0,
-                      batch: int = 16, seed: int = 5) -> SubwordModel:
-    """Stochastic gradient descent on the softmax loss, at a falling learning rate."""
+def average_parts(text: str | None, remembered: dict[bytes, list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets that a text's words use, and the weight of each in the text's average."""
+    counts = Counter(itertools.chain.from_iterable(words_of(text)))
+    parts = [remembered.get(word) or remembered.setdefault(word, subwords(word)) for word in counts]
+    sizes = np.array([len(x) for x in parts], np.int64)
+    columns = np.fromiter(itertools.chain.from_iterable(parts), np.int64, sizes.sum())
+    weights = np.repeat(np.array(list(counts.values())) / max(counts.total(), 1) / sizes, sizes)
+    used, place = np.unique(columns, return_inverse=True)
+    return used.astype(np.int32), np.bincount(place, weights, len(used)).astype(np.float32)
+
+
+def fit_subword_model(documents: Sequence[tuple[np.ndarray, np.ndarray]], labels: Sequence[int], *,
+                      updates: int = 1_000, rate: float = 2.0, batch: int = 16, seed: int = 5) -> SubwordModel:
+    """Stochastic gradient descent on the softmax loss, at a falling learning rate.
+
+    Documents are given as ``average_parts`` returns them.
+    """
     random = np.random.default_rng(seed)
     vectors = random.uniform(-1, 1, (BUCKETS, DIMENSIONS)) / DIMENSIONS
     output, bias = np.zeros((DIMENSIONS, 2)), np.zeros(2)
-    remembered: dict[bytes, list[int]] = {}
-    documents = []
-    for text in texts:
-        counts = Counter(itertools.chain.from_iterable(words_of(text)))
-        parts = [remembered.get(word) or remembered.setdefault(word, subwords(word)) for word in counts]
-        sizes = np.array([len(x) for x in parts], np.int64)
-        columns = np.fromiter(itertools.chain.from_iterable(parts), np.int64, sizes.sum())
-        weights = np.repeat(np.array(list(counts.values())) / max(counts.total(), 1) / sizes, sizes)
-        used, place = np.unique(columns, return_inverse=True)
-        documents.append((used, np.bincount(place, weights, len(used))))
     wanted = np.eye(2)[np.asarray(labels, np.int64)]
     step = 0
     while documents and step < updates:
@@ -110,13 +114,25 @@ def learn_quality(labelled: DataFrame, *, doc_id: str = "doc_id", text: str = "t
                   quality: str = "quality") -> SubwordModel:
     """Fit a model to at most 3,000 rows of ``labelled``, chosen by hash.
 
+    Tasks turn the texts into weighted buckets before they reach the model.
     Rows whose ``quality`` is null teach nothing; without any rows every text
     scores 0.5.
     """
     rows = (labelled.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
                             F.col(quality).cast("int").alias("quality")).where("quality in (0, 1)"))
-    sample = bounded_sample(rows, MAX_DOCUMENTS).orderBy("doc_id", "text").select("text", "quality").collect()
-    return fit_subword_model([row["text"] for row in sample], [row["quality"] for row in sample])
+
+    @F.pandas_udf("columns binary, weights binary")
+    def parts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            remembered: dict[bytes, list[int]] = {}
+            yield pd.DataFrame([[x.tobytes() for x in average_parts(value, remembered)] for value in texts],
+                               columns=["columns", "weights"])
+
+    sample = bounded_sample(rows, MAX_DOCUMENTS).select("doc_id", "quality", parts("text").alias("parts")).collect()
+    sample.sort(key=lambda row: (str(row["doc_id"]), row["parts"]))
+    return fit_subword_model(
+        [(np.frombuffer(row["parts"]["columns"], np.int32), np.frombuffer(row["parts"]["weights"], np.float32))
+         for row in sample], [row["quality"] for row in sample])
 
 
 def score_quality(docs: DataFrame, model: SubwordModel, *, doc_id: str = "doc_id", text: str = "text",

@@ -17,8 +17,8 @@ from tastemap.llm.sampling import bounded_sample
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5, 6, 7, 8)
 FEATURE_SPACE = 1 << 22
-MAX_POSITIVE = 4_000
-MAX_UNLABELLED = 8_000
+MAX_POSITIVE = 2_000
+MAX_UNLABELLED = 4_000
 MAX_REMEMBERED = 500_000
 
 
@@ -59,7 +59,7 @@ class WordModel:
         return float(1 / (1 + np.exp(-np.clip(logit, -50, 50))))
 
 
-def fit_positive_unlabelled(positive: Sequence[str], unlabelled: Sequence[str], prior: float, *,
+def fit_positive_unlabelled(positive: Sequence[np.ndarray], unlabelled: Sequence[np.ndarray], prior: float, *,
                             min_documents: int = 3, min_deviations: float = 5.0, steps: int = 400,
                             rate: float = 0.1, penalty: float = 3e-5) -> WordModel:
     """Minimise the non-negative positive-unlabelled risk of a logistic model.
@@ -67,16 +67,16 @@ def fit_positive_unlabelled(positive: Sequence[str], unlabelled: Sequence[str],
     The risk of calling negatives positive is what the unlabelled texts show less
     the share ``prior`` of it that positives among them account for.  An estimate
     below zero means overfitting: that step then only raises it again.  Only
-    features count whose shares in the two sets differ by more than chance.
+    features count whose shares in the two sets differ by more than chance.  Texts
+    are given as arrays of their features.
     """
     prior = min(max(prior, 1e-4), 1 - 1e-4)
     n_positive, n_unlabelled = len(positive), len(unlabelled)
     if not n_positive or not n_unlabelled:
         return WordModel({}, float(np.log(prior / (1 - prior))))
-    features = WordFeatures()
-    rows = [np.fromiter(found, np.int64, len(found)) for found in map(features.of, [*positive, *unlabelled])]
+    rows = [*positive, *unlabelled]
     columns = np.concatenate(rows)
-    owners = np.repeat(np.arange(len(rows)), [len(row) for row in rows])
+    owners = np.repeat(np.arange(len(rows), dtype=np.int32), [len(row) for row in rows])
     is_positive = np.arange(len(rows)) < n_positive
 
     in_positive = np.bincount(columns[is_positive[owners]], minlength=FEATURE_SPACE)
@@ -113,13 +113,23 @@ def learn_toxicity(labelled: DataFrame, *, doc_id: str = "doc_id", text: str = "
 
     Texts marked 1 are the positive examples; all rows, labels unseen, are the
     unlabelled text.  Labels otherwise serve only to estimate the class prior.
-    At most 4,000 positive and 8,000 unlabelled texts are used, chosen by hash.
+    At most 2,000 positive and 4,000 unlabelled texts are used, chosen by hash;
+    tasks turn them into features before they reach the model.
     """
     rows = labelled.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(toxic).alias("toxic"))
-    positive = bounded_sample(rows.where("toxic = 1"), MAX_POSITIVE).select("text").collect()
-    unlabelled = bounded_sample(rows, MAX_UNLABELLED).select("text").collect()
+
+    @F.pandas_udf("binary")
+    def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        words = WordFeatures()
+        for texts in batches:
+            yield pd.Series([np.array(sorted(words.of(value)), np.int32).tobytes() for value in texts], dtype=object)
+
+    def sample(of: DataFrame, size: int) -> list[np.ndarray]:
+        found = bounded_sample(of, size).select("doc_id", features("text").alias("features")).collect()
+        return [np.frombuffer(row["features"], np.int32) for row in sorted(found, key=lambda row: (str(row[0]), row[1]))]
+
     prior = rows.agg(F.avg("toxic")).first()[0] or 0.0
-    return fit_positive_unlabelled([row[0] for row in positive], [row[0] for row in unlabelled], prior)
+    return fit_positive_unlabelled(sample(rows.where("toxic = 1"), MAX_POSITIVE), sample(rows, MAX_UNLABELLED), prior)
 
 
 def score_toxicity(docs: DataFrame, model: WordModel, *, doc_id: str = "doc_id", text: str = "text",
