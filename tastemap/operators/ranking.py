@@ -6,12 +6,12 @@ here blocks the problem the way a distributed matrix product does:
 
 * queries (a vector, a per-query ``k`` and an optional exclusion list) are
   hashed into query blocks; targets (id and vector) into target chunks;
-* each target chunk is replicated once per query block and both sides are
-  co-grouped on (query block, target chunk), an equi-key, so no cross join
-  is planned and each group holds one bounded block of each side;
-* inside a group numpy multiplies the block, masks excluded targets and
-  keeps exactly each query's best ``k`` (ties to the smaller target id),
-  emitting at most ``k`` rows per query;
+* each target chunk is copied once to every query block, so one task holds
+  one (query block, target chunk) group and no cross join is planned;
+* a task keeps its target chunk in memory and the queries stream past it: numpy
+  multiplies a batch, masks excluded targets and keeps exactly each query's
+  best ``k`` (ties to the smaller target id).  Memory depends on the chunk and
+  the batch, not on the number of queries;
 * with several target chunks, the per-chunk winners are merged with a
   ranking window that keeps the best ``k`` per query.
 
@@ -21,6 +21,7 @@ Results are exact and independent of the block sizes.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -86,17 +87,14 @@ def top_k_exact(q_ids: np.ndarray, q_vecs: np.ndarray, q_k: np.ndarray,
         k = q_k[s:e].astype(np.int64)
         avail = np.full(e - s, n_t, dtype=np.int64)
         if q_excl is not None:
-            for r in range(e - s):
-                ex = q_excl[s + r]
-                if ex is None or len(ex) == 0:
-                    continue
-                ex = np.unique(np.asarray(ex, dtype=np.int64))
-                idx = np.searchsorted(t_ids, ex)
-                ok = idx < n_t
-                ok[ok] = t_ids[idx[ok]] == ex[ok]
-                hit = idx[ok]
-                scores[r, hit] = -np.inf
-                avail[r] = n_t - len(hit)
+            lists = [[] if ex is None else ex for ex in q_excl[s:e]]
+            rows = np.repeat(np.arange(e - s), [len(ex) for ex in lists])
+            ids = np.concatenate(lists).astype(np.int64)
+            found = np.minimum(np.searchsorted(t_ids, ids), n_t - 1)
+            hit = t_ids[found] == ids
+            rows, found = np.divmod(np.unique(rows[hit] * n_t + found[hit]), n_t)
+            scores[rows, found] = -np.inf
+            avail -= np.bincount(rows, minlength=e - s)
         k = np.clip(np.minimum(k, avail), 0, None)
         # Lower bound on each row's k-th best score: the k-th largest chunk
         # maximum when k is below the chunk count, else the exact k-th score.
@@ -145,44 +143,28 @@ def _vectors(series: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in series.to_numpy()])
 
 
-def _group_ranker(has_exclusions: bool, cells_per_batch: int):
-    def rank(queries: pd.DataFrame, targets: pd.DataFrame) -> pd.DataFrame:
-        if len(queries) == 0 or len(targets) == 0:
-            return top_k_exact(np.array([], np.int64), np.zeros((0, 1)), np.array([], np.int64),
-                               None, np.array([], np.int64), np.zeros((0, 1)))
-        targets = targets.sort_values("tid", kind="stable")
-        excl = list(queries["excl"].to_numpy()) if has_exclusions else None
-        return top_k_exact(queries["qid"].to_numpy(np.int64), _vectors(queries["vec"]),
-                           queries["k"].to_numpy(np.int64), excl,
-                           targets["tid"].to_numpy(np.int64), _vectors(targets["vec"]),
-                           cells_per_batch)
-    return rank
-
-
-_SPREAD_KEYS: dict[int, list[int]] = {}
-
-
-def spread_keys(spark, n: int) -> list[int]:
-    """n integer keys whose Spark hash partitions are 0..n-1, one each.
-
-    Spark places a row in partition pmod(hash(key), n); the keys are found
-    by hashing a range of candidates (a small job over about 20*n rows),
-    once per n.
-    """
-    if n in _SPREAD_KEYS:
-        return _SPREAD_KEYS[n]
-    found: dict[int, int] = {}
-    width = 20 * n
-    start = 0
-    while len(found) < n:
-        rows = (spark.range(start, start + width)
-                .select("id", F.pmod(F.hash("id"), F.lit(n)).alias("p"))
-                .groupBy("p").agg(F.min("id").alias("id")).collect())
-        for r in rows:
-            found.setdefault(int(r["p"]), int(r["id"]))
-        start += width
-    _SPREAD_KEYS[n] = [found[i] for i in range(n)]
-    return _SPREAD_KEYS[n]
+def _rank_groups(batches: Iterator[pd.DataFrame], has_exclusions: bool, cells_per_batch: int
+                 ) -> Iterator[pd.DataFrame]:
+    """Rank the queries of each group as they stream by, after the group's targets."""
+    group, chunk, t_ids, t_vecs = None, [], None, None
+    for batch in batches:
+        for number, rows in batch.groupby("group"):
+            if number != group:
+                group, chunk, t_ids = number, [], None
+            is_query = rows["k"].notna()
+            if not is_query.all():
+                chunk.append(rows[~is_query])
+            queries = rows[is_query]
+            if queries.empty or not chunk and t_ids is None:
+                continue
+            if t_ids is None:
+                t_ids = np.concatenate([part["id"].to_numpy(np.int64) for part in chunk])
+                t_vecs = np.concatenate([_vectors(part["vec"]) for part in chunk])
+                chunk = []
+            yield top_k_exact(queries["id"].to_numpy(np.int64), _vectors(queries["vec"]),
+                              queries["k"].to_numpy(np.int64),
+                              list(queries["excl"]) if has_exclusions else None,
+                              t_ids, t_vecs, cells_per_batch)
 
 
 def top_k_dot(queries: DataFrame, targets: DataFrame, *, query_id: str, target_id: str,
@@ -206,32 +188,25 @@ def top_k_dot(queries: DataFrame, targets: DataFrame, *, query_id: str, target_i
     n_blocks = query_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_blocks = max(1, n_blocks)
 
-    q_cols = [F.col(query_id).cast("long").alias("qid"), F.col(features).alias("vec"),
-              F.col(k_col).cast("long").alias("k")]
-    if exclude_col:
-        q_cols.append(F.col(exclude_col).alias("excl"))
-    q = queries.where(F.col(features).isNotNull()).select(*q_cols)
-    q = q.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(n_blocks)).cast("int"))
-    q = q.withColumn("tc", F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))))
-
-    t = targets.where(F.col(features).isNotNull()).select(
-        F.col(target_col).cast("long").alias("tid"), F.col(features).alias("vec"))
-    t = t.withColumn("tc", F.pmod(F.xxhash64("tid"), F.lit(n_chunks)).cast("int"))
-    t = t.withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-
-    # One shuffle partition per (query block, target chunk) group: the
-    # group's key is chosen so that hash partitioning sends group i to
-    # partition i, and a repartition with an explicit count is never
-    # coalesced by adaptive execution, so every group gets its own task.
-    n_groups = n_blocks * n_chunks
-    keys = F.array(*[F.lit(k).cast("bigint") for k in spread_keys(spark, n_groups)])
-    group_key = F.element_at(keys, (F.col("qb") * n_chunks + F.col("tc") + 1).cast("int"))
-    q = q.withColumn("_g", group_key).repartition(n_groups, "_g")
-    t = t.withColumn("_g", group_key).repartition(n_groups, "_g")
-    ranked = (q.groupBy("_g")
-              .cogroup(t.groupBy("_g"))
-              .applyInPandas(_group_ranker(exclude_col is not None, cells_per_batch),
-                             RESULT_SCHEMA))
+    def rows(df: DataFrame, id_col: str, k, excluded) -> DataFrame:
+        return df.select(F.col(id_col).cast("long").alias("id"), F.col(features).cast("array<double>").alias("vec"),
+                         k.cast("long").alias("k"), excluded.cast("array<long>").alias("excl"))
+
+    def numbers(n: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    q = (rows(queries.where(F.col(features).isNotNull()), query_id, F.coalesce(F.col(k_col), F.lit(0)),
+              F.col(exclude_col) if exclude_col else F.lit(None))
+         .withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int")).withColumn("chunk", numbers(n_chunks)))
+    t = (rows(targets, target_col, F.lit(None), F.lit(None))
+         .withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(n_chunks)).cast("int")).withColumn("block", numbers(n_blocks)))
+    # Targets have no k: they sort before the queries of their group, by id.
+    ranked = (t.unionByName(q)
+              .select((F.col("block") * n_chunks + F.col("chunk")).alias("group"), "id", "vec", "k", "excl")
+              .repartitionById(n_blocks * n_chunks, "group")
+              .sortWithinPartitions("group", F.col("k").isNotNull(), "id")
+              .mapInPandas(lambda batches: _rank_groups(batches, exclude_col is not None, cells_per_batch),
+                           RESULT_SCHEMA))
     if n_chunks > 1:
         w = Window.partitionBy("qid").orderBy(F.desc("score"), F.asc("tid"))
         ranked = (ranked.withColumn("position", F.row_number().over(w).cast("int"))

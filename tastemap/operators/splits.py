@@ -80,26 +80,26 @@ def heldout_cutoffs(splits: DataFrame, heldout: str = VALIDATION,
     return per_user.where(F.col("x") > 0)
 
 
+def _cold_keys(splits: DataFrame, key: str, n_keys: str, n_rows: str) -> DataFrame:
+    """Per held-out split: the keys that training never saw, and their rows."""
+    per_key = splits.groupBy(key).agg(
+        F.max(F.col("split") == TRAIN).alias("_known"),
+        *[F.count_if(F.col("split") == name).alias(name) for name in (VALIDATION, TEST)])
+    return (per_key.where(~F.col("_known"))
+            .select(F.stack(F.lit(2), F.lit(VALIDATION), F.col(VALIDATION), F.lit(TEST), F.col(TEST))
+                    .alias("split", "_n"))
+            .where("_n > 0").groupBy("split").agg(F.count("*").alias(n_keys), F.sum("_n").alias(n_rows)))
+
+
 def cold_start(splits: DataFrame, id_col: str = "artist_id") -> DataFrame:
-    """For validation and test: users and items the train split never saw."""
-    train_users = splits.where(F.col("split") == TRAIN).select("user_id").distinct()
-    train_items = splits.where(F.col("split") == TRAIN).select(id_col).distinct()
-    held = splits.where(F.col("split") != TRAIN)
-    flagged = (held.join(train_users.withColumn("_wu", F.lit(True)), "user_id", "left")
-               .join(train_items.withColumn("_wi", F.lit(True)), id_col, "left")
-               .select("split", "user_id", id_col,
-                       F.col("_wu").isNull().alias("cold_user"),
-                       F.col("_wi").isNull().alias("cold_item")))
-    per_user = (flagged.where("cold_user").groupBy("split", "user_id")
-                .agg(F.count(F.lit(1)).alias("n")))
-    per_item = (flagged.where("cold_item").groupBy("split", id_col)
-                .agg(F.count(F.lit(1)).alias("n")))
-    users = per_user.groupBy("split").agg(F.count(F.lit(1)).alias("cold_users"),
-                                          F.sum("n").alias("rows_cold_user"))
-    items = per_item.groupBy("split").agg(F.count(F.lit(1)).alias("cold_artists"),
-                                          F.sum("n").alias("rows_cold_artist"))
+    """For validation and test: users and items the train split never saw.
+
+    Rows are counted per user and per item before anything is shuffled, so a
+    hot item sends one row per task.
+    """
     names = splits.sparkSession.createDataFrame([(VALIDATION,), (TEST,)], "split string")
-    out = names.join(users, "split", "left").join(items, "split", "left")
+    out = (names.join(_cold_keys(splits, "user_id", "cold_users", "rows_cold_user"), "split", "left")
+           .join(_cold_keys(splits, id_col, "cold_artists", "rows_cold_artist"), "split", "left"))
     return out.select("split",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                         for c in ("cold_users", "cold_artists", "rows_cold_user",
