@@ -1,91 +1,42 @@
-"""One-pass approximate aggregates with stated error bounds.
+"""One-pass approximate aggregates with stated error bounds, from Spark's built-in sketches.
 
-* :func:`distinct_listeners_kmv` -- k-minimum-values distinct counts: exact
-  up to ``k`` distinct values, relative standard error about 1/sqrt(k-2)
-  above.  The k smallest hashes per group are kept with a ``dense_rank``
-  filter that Spark applies per task before the shuffle, so a hot group
-  ships at most k rows per task.
-* :func:`heavy_hitters` -- Misra-Gries summaries built per partition and
-  merged by summing: every estimate undercounts by at most N/(m+1).
-* :func:`user_quantiles` -- Greenwald-Khanna quantiles via
-  ``percentile_approx`` with partial aggregation.
+Every sketch is partially aggregated: a task sends one small summary per group,
+however many rows the group has.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-_TWO_63 = 9.223372036854775808e18
-_TWO_64 = 1.8446744073709552e19
 
+def distinct_listeners(df: DataFrame, group_col: str, value_col: str, k: int = 4096) -> DataFrame:
+    """``group_col, estimate`` of distinct ``value_col`` per group, from Theta sketches.
 
-def distinct_listeners_kmv(df: DataFrame, group_col: str, value_col: str, k: int = 4096
-                           ) -> DataFrame:
-    """``group_col, estimate`` of distinct ``value_col`` per group (KMV sketch).
-
-    Groups with fewer than ``k`` distinct hashes are counted exactly; others
-    are estimated as (k-1)/u_k where u_k is the k-th smallest hash mapped to
-    (0, 1).  The filter ``dense_rank <= k`` is a group limit that Spark
-    evaluates per task before shuffling when ``k`` is within
-    ``spark.sql.optimizer.windowGroupLimitThreshold``.
+    Groups with fewer than ``k`` distinct values are counted exactly; above, the
+    relative standard error is about 1/sqrt(k).
     """
-    spark = df.sparkSession
-    key = "spark.sql.optimizer.windowGroupLimitThreshold"
-    if int(spark.conf.get(key, "1000")) < k:
-        # Only widens an optimisation: without it one task would rank every
-        # row of a hot group instead of k rows per task.
-        spark.conf.set(key, str(k))
-    hashed = df.select(group_col, F.xxhash64(F.col(value_col)).alias("_h"))
-    w = Window.partitionBy(group_col).orderBy("_h")
-    smallest = hashed.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= k)
-    per_group = smallest.groupBy(group_col).agg(
-        F.count_distinct("_h").alias("_n"), F.max("_h").alias("_hk"))
-    u_k = (F.col("_hk").cast("double") + F.lit(_TWO_63)) / F.lit(_TWO_64)
-    estimate = F.when(F.col("_n") < k, F.col("_n")).otherwise(
-        F.round(F.lit(float(k - 1)) / u_k).cast("bigint"))
-    return per_group.select(group_col, estimate.alias("estimate"))
-
-
-def _misra_gries(counts: pd.Series, m: int) -> pd.Series:
-    """Reduce a counter to at most m entries, subtracting the (m+1)-th largest."""
-    if len(counts) <= m:
-        return counts
-    cut = counts.nlargest(m + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
+    sketch = F.theta_sketch_agg(F.col(value_col).cast("long"), math.ceil(math.log2(k)))
+    return df.groupBy(group_col).agg(F.theta_sketch_estimate(sketch).alias("estimate"))
 
 
 def heavy_hitters(df: DataFrame, key_col: str, epsilon: float = 0.001) -> DataFrame:
-    """``key_col, n_approx`` Misra-Gries counts with undercount at most epsilon*N.
+    """``key_col, n_approx``: counts of the frequent keys, at most ``epsilon`` * N too low.
 
-    Each partition streams its Arrow batches through a summary of
-    m = ceil(1/epsilon) counters (memory stays O(m) per task); summaries are
-    merged by a partially aggregated sum.  A key's estimate is never above
-    its true count and at most N/(m+1) below it.
+    A frequent-items sketch of m entries never counts a key too low, and at most
+    2.625 / m * N too high.  That much is taken off again, so an estimate never
+    exceeds the true count.  Keys that are left out have at most ``epsilon`` * N rows.
     """
-    m = math.ceil(1.0 / epsilon)
-    schema = StructType([StructField(key_col, LongType(), False),
-                         StructField("n_approx", LongType(), False)])
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = pd.Series(dtype="int64")
-        for batch in batches:
-            keys = batch[key_col].dropna().astype("int64")
-            counter = counter.add(keys.value_counts(), fill_value=0).astype("int64")
-            if len(counter) > 4 * m:
-                counter = _misra_gries(counter, m)
-        counter = _misra_gries(counter, m)
-        yield pd.DataFrame({key_col: counter.index.astype("int64"),
-                            "n_approx": counter.to_numpy("int64")})
-
-    partial = df.select(key_col).mapInPandas(summarize, schema)
-    return partial.groupBy(key_col).agg(F.sum("n_approx").alias("n_approx"))
+    entries = math.ceil(7 / epsilon)
+    summary = df.where(F.col(key_col).isNotNull()).agg(
+        F.call_function("approx_top_k", F.col(key_col), F.lit(entries), F.lit(entries)).alias("top"),
+        F.count("*").alias("n"))
+    excess = F.floor(F.col("n") * (2.625 / entries))
+    return (summary.select("n", F.explode("top").alias("top"))
+            .select(F.col("top.item").alias(key_col), (F.col("top.count") - excess).alias("n_approx"))
+            .where("n_approx > 0"))
 
 
 def user_quantiles(df: DataFrame, group_col: str, value_col: str,

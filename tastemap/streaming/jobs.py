@@ -155,66 +155,61 @@ def read_late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_weekly_artist_plays(spark: SparkSession, source_dir: str, aliases: DataFrame,
                             out_dir: str, max_files_per_trigger: int | None = None,
-                            allowed_lateness_days: int = 7, clock_skew_days: int = 2) -> None:
+                            allowed_lateness_days: int = 7) -> None:
     """Plays per alias-corrected artist and Monday-start week of reported time.
 
     Rows later than the allowed lateness (arrival minus report) are left
-    out, early rows count.  State is kept per (week, artist, listener) with
-    a watermark on reported time wide enough for every accepted row
-    (allowed lateness plus client clock skew), so old weeks leave the
-    state store.  Each micro-batch upserts its changed keys; a week is also
-    written once to the closed-weeks table when no accepted row can reach
-    it any more.
+    out, early rows count, however far ahead.  Each micro-batch appends its own
+    sums per (week, artist, listener).  Only arrival times, which the server
+    sets, move time forward: a week closes once they have passed its end by the
+    allowed lateness, and is then written once to the closed-weeks table.
     """
-    rows = read_stream(spark, source_dir, PLAY_SCHEMA, max_files_per_trigger).where(
-        F.col("artist_id").isNotNull() & F.col("play_count").isNotNull()
-        & F.col("reported_at").isNotNull())
-    micros = F.unix_micros("received_at") - F.unix_micros("reported_at")
-    accepted = rows.where(micros <= allowed_lateness_days * 86_400 * 1_000_000)
-    fixed = canonicalize(accepted, aliases)
-    delay = f"{allowed_lateness_days + clock_skew_days + 1} days"
-    # Windows of seven days starting four days after the epoch (a Thursday)
-    # begin on Mondays 00:00 UTC.
-    week = F.window("reported_at", "7 days", startTime="4 days")
-    per_listener = (fixed.withWatermark("reported_at", delay)
-                    .groupBy(week.alias("w"), "artist_id", "user_id")
-                    .agg(F.sum("play_count").alias("plays"), F.count(F.lit(1)).alias("n_rows"),
-                         F.max("received_at").alias("_seen"))
-                    .select(F.col("w.start").alias("week_start"), "artist_id", "user_id",
-                            "plays", "n_rows", "_seen"))
-    table = UpsertLog(os.path.join(out_dir, "week_listener"), ["week_start", "artist_id", "user_id"])
-    closed = BatchLog(os.path.join(out_dir, "closed_weeks"))
-    horizon = (allowed_lateness_days + clock_skew_days + 7) * 86_400
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch.drop("_seen"), batch_id)
-        newest = batch.agg(F.max("_seen").alias("m")).first()["m"]
-        if newest is None:
-            return
-        done_before = _closed_weeks(spark, closed, batch_id)
-        cutoff = F.unix_seconds(F.lit(newest).cast("timestamp")) - F.lit(horizon)
-        keyed = table.read(spark).where(F.unix_seconds("week_start") <= cutoff)
-        if done_before is not None:
-            keyed = keyed.join(done_before, "week_start", "left_anti")
-        closed.write(read_weekly_from(keyed), batch_id)
-
-    _run(per_listener.writeStream.outputMode("update").foreachBatch(upsert), _checkpoint(out_dir))
-
-
-def _closed_weeks(spark: SparkSession, closed: BatchLog, before: int):
-    log = closed.read_with_batch(spark, before)
-    return None if log is None else log.select("week_start").distinct()
-
-
-def read_weekly_from(per_listener: DataFrame) -> DataFrame:
+    rows = read_stream(spark, source_dir, PLAY_SCHEMA, max_files_per_trigger)
+    sums, closed, progress = (BatchLog(os.path.join(out_dir, name))
+                              for name in ("week_listener", "closed_weeks", "progress"))
+    day = 86_400_000_000
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        lateness = F.unix_micros("received_at") - F.unix_micros("reported_at")
+        accepted = batch.where(F.col("artist_id").isNotNull() & F.col("play_count").isNotNull()
+                               & (lateness <= allowed_lateness_days * day))
+        # Windows of seven days starting four days after the epoch (a Thursday)
+        # begin on Mondays 00:00 UTC.
+        week = F.window("reported_at", "7 days", startTime="4 days")
+        sums.write(canonicalize(accepted, aliases).groupBy(week.alias("w"), "artist_id", "user_id")
+                   .agg(F.sum("play_count").alias("plays"), F.count(F.lit(1)).alias("n_rows"))
+                   .select(F.col("w.start").alias("week_start"), "artist_id", "user_id", "plays", "n_rows"),
+                   batch_id)
+        before = progress.read_with_batch(spark, batch_id)
+        reached = None if before is None else before.agg(F.max("received_at")).first()[0]
+        newest = batch.agg(F.greatest(F.max("received_at"), F.lit(reached).cast("timestamp")).alias("received_at"))
+        progress.write(newest, batch_id)
+        # Starts of weeks that closed with this batch: after the last batch's limit, up to the new one.
+        limit = F.expr(f"INTERVAL {allowed_lateness_days + 7} DAYS")
+        now_closed = F.col("week_start") <= F.lit(newest.first()[0]).cast("timestamp") - limit
+        if reached is not None:
+            now_closed &= F.col("week_start") > F.lit(reached) - limit
+        closed.write(_weekly_totals(sums.read(spark).where(now_closed)), batch_id)
+
+    _run(rows.writeStream.foreachBatch(add), _checkpoint(out_dir))
+
+
+def _weekly_totals(sums: DataFrame) -> DataFrame:
+    per_listener = sums.groupBy("week_start", "artist_id", "user_id").agg(
+        F.sum("plays").alias("plays"), F.sum("n_rows").alias("n_rows"))
     return per_listener.groupBy("week_start", "artist_id").agg(
         F.sum("plays").alias("plays"), F.sum("n_rows").alias("n_rows"),
         F.count(F.lit(1)).alias("listeners"))
 
 
 def read_weekly_artist_plays(spark: SparkSession, out_dir: str) -> DataFrame:
-    table = UpsertLog(os.path.join(out_dir, "week_listener"), ["week_start", "artist_id", "user_id"])
-    return read_weekly_from(table.read(spark))
+    """All weeks so far, open ones included."""
+    return _weekly_totals(BatchLog(os.path.join(out_dir, "week_listener")).read(spark))
+
+
+def read_closed_weeks(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The weeks that can no longer change."""
+    return BatchLog(os.path.join(out_dir, "closed_weeks")).read(spark)
 
 
 # -- new and active listeners per arrival day -------------------------------
@@ -281,26 +276,30 @@ def read_line_ingest(spark: SparkSession, out_dir: str) -> DataFrame:
 # -- serving requests -----------------------------------------------------------
 
 def run_serve_requests(spark: SparkSession, source_dir: str, out_dir: str, answer,
-                       max_files_per_trigger: int | None = None,
-                       redelivery_window: str = "1 day") -> None:
+                       max_files_per_trigger: int | None = None) -> None:
     """Answer recommendation requests as they arrive.
 
     ``answer(requests) -> (answers, unanswered)`` ranks a micro-batch of
-    requests against a fixed model.  A request id is answered at most once:
-    copies share their request time, so duplicates are dropped within a
-    watermark on it, and late copies are dropped rather than answered again.
+    requests against a fixed model and handles each request id once.  Ids that
+    an earlier batch handled are left out, also after a restart.  Copies repeat
+    the whole row, so only handled requests of the batch's request times are read.
+    A request is never too late: each ends up among the answers or the unanswered.
     """
-    requests = (read_stream(spark, source_dir, REQUEST_SCHEMA, max_files_per_trigger)
-                .withWatermark("requested_at", redelivery_window)
-                .dropDuplicatesWithinWatermark(["request_id"]))
-    answers = BatchLog(os.path.join(out_dir, "answers"))
-    unanswered = BatchLog(os.path.join(out_dir, "unanswered"))
+    requests = read_stream(spark, source_dir, REQUEST_SCHEMA, max_files_per_trigger)
+    answers, unanswered, handled = (BatchLog(os.path.join(out_dir, name))
+                                    for name in ("answers", "unanswered", "handled"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        earlier = handled.read_with_batch(spark, batch_id)
+        if earlier is not None:
+            first, last = batch.agg(F.min("requested_at"), F.max("requested_at")).first()
+            earlier = earlier.where(F.col("requested_at").between(F.lit(first), F.lit(last)))
+            batch = batch.join(earlier.select("request_id"), "request_id", "left_anti")
         batch = batch.persist()
         got, missed = answer(batch)
         answers.write(got, batch_id)
         unanswered.write(missed, batch_id)
+        handled.write(batch.select("request_id", "requested_at").distinct(), batch_id)
         batch.unpersist()
 
     _run(requests.writeStream.foreachBatch(write), _checkpoint(out_dir))
@@ -308,3 +307,8 @@ def run_serve_requests(spark: SparkSession, source_dir: str, out_dir: str, answe
 
 def read_served(spark: SparkSession, out_dir: str) -> DataFrame:
     return BatchLog(os.path.join(out_dir, "answers")).read(spark)
+
+
+def read_unanswered(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Requests without an answer, and why."""
+    return BatchLog(os.path.join(out_dir, "unanswered")).read(spark)

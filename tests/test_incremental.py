@@ -99,6 +99,40 @@ def test_weekly_artist_plays_match_batch(spark, source, tmp_out):
     assert got == {(monday, 10): (23, 7, 4)}
 
 
+def test_a_report_dated_far_ahead_costs_no_other_row(spark, tmp_out):
+    """Made-up plays of one listener; the second is dated years ahead."""
+    source = os.path.join(tmp_out, "in")
+    aliases = spark.createDataFrame([], "alias_id bigint, canonical_id bigint")
+    deliveries = [[(1, 10, 1, ts(0), ts(0)), (1, 10, 2, ts(4000), ts(0))], [(1, 10, 4, ts(1), ts(2))],
+                  [(1, 10, 8, ts(6), ts(13)), (1, 10, 16, ts(7), ts(13.4))], [(1, None, 1, ts(13.5), ts(13.5))]]
+    closed = []
+    for rows in deliveries:
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        jobs.run_weekly_artist_plays(spark, source, aliases, os.path.join(tmp_out, "out"))
+        closed.append([(r.week_start, r.plays) for r in jobs.read_closed_weeks(spark, os.path.join(tmp_out, "out")).collect()])
+    found = {r.week_start: (r.plays, r.n_rows, r.listeners)
+             for r in jobs.read_weekly_artist_plays(spark, os.path.join(tmp_out, "out")).collect()}
+    monday = dt.datetime(2025, 3, 3)
+    assert found == {monday: (13, 3, 1), monday + dt.timedelta(7): (16, 1, 1), monday + dt.timedelta(3997): (2, 1, 1)}
+    assert closed == [[], [], [], [(monday, 13)]]
+
+
+def test_requests_are_handled_once_and_never_too_late(spark, tmp_out):
+    """Made-up requests: a copy in a later delivery, and a first delivery weeks behind."""
+    source, out = os.path.join(tmp_out, "in"), os.path.join(tmp_out, "out")
+
+    def answer(requests):
+        requests = requests.dropDuplicates(["request_id"])
+        return requests.where("user_id is not null"), requests.where("user_id is null")
+
+    for rows in [[(1, 7, ts(30), 5), (1, 7, ts(30), 5), (2, None, ts(30), 5)],
+                 [(1, 7, ts(30), 5), (2, None, ts(30), 5), (3, 8, ts(0), 5), (4, None, ts(0), 5)]]:
+        spark.createDataFrame(rows, jobs.REQUEST_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        jobs.run_serve_requests(spark, source, out, answer)
+    assert sorted(r.request_id for r in jobs.read_served(spark, out).collect()) == [1, 3]
+    assert sorted(r.request_id for r in jobs.read_unanswered(spark, out).collect()) == [2, 4]
+
+
 def test_new_listeners_daily(spark, source, tmp_out):
     folder, deliver = source
     deliver(0)

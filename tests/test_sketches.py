@@ -11,12 +11,12 @@ from tastemap.operators import sketches
 from tastemap.plans import approx, common
 
 
-def test_kmv_exact_below_k_and_close_above(spark):
+def test_distinct_counts_exact_below_k_and_close_above(spark):
     # Made-up groups: sizes around and far above k.
     rows = [(g, u) for g, size in enumerate([1, 5, 99, 100, 257, 3000, 20000]) for u in range(size)]
     rows += rows[:500]  # repeated rows do not change distinct counts
     df = spark.createDataFrame(rows, "g bigint, u bigint")
-    got = {r.g: r.estimate for r in sketches.distinct_listeners_kmv(df, "g", "u", k=256).collect()}
+    got = {r.g: r.estimate for r in sketches.distinct_listeners(df, "g", "u", k=256).collect()}
     sizes = [1, 5, 99, 100, 257, 3000, 20000]
     for g, size in enumerate(sizes):
         if size < 256:
@@ -37,7 +37,7 @@ def test_listener_counts_bound(spark, data_root):
     assert (err / m.exact).mean() <= 0.03
 
 
-def test_misra_gries_bounds(spark):
+def test_heavy_hitter_bounds(spark):
     rng = np.random.default_rng(1)
     keys = np.concatenate([np.full(3000, 7), rng.zipf(1.3, 20000) % 5000]).astype(np.int64)
     rng.shuffle(keys)
