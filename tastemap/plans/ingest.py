@@ -23,7 +23,7 @@ from tastemap.plans.quality import PLAY_LINES_CTES
 from tastemap.session import job_dir
 from tastemap.sources import tables
 from tastemap.sources.text import (parse_alias_lines, parse_artist_lines,
-                                   parse_play_count_lines, quarantine)
+                                   parse_play_count_lines, quarantine, read_text_lines)
 
 TYPED_PLAY_COLUMNS = ["file_name", "line_no", "user_id", "artist_id", "play_count"]
 
@@ -44,6 +44,20 @@ def ingest_play_count_lines(spark: SparkSession, data_dir: str,
     return read_loaded(spark, out_dir, "typed").select(*TYPED_PLAY_COLUMNS)
 
 
+def load_text_files(spark: SparkSession, plays: str, artists: str, aliases: str, data_dir: str) -> None:
+    """Turn three kinds of text files into a data folder that every job can read.
+
+    Text carries no times, so the play reports have none either.  ``data_dir``
+    must not hold the tables yet.
+    """
+    for name, path in ((tables.PLAY_COUNT_LINES, plays), (tables.ARTIST_LINES, artists), (tables.ALIAS_LINES, aliases)):
+        read_text_lines(spark, path).write.parquet(tables.table_path(data_dir, name))
+    no_time = F.lit(None).cast("timestamp")
+    typed_play_lines(tables.play_count_lines(spark, data_dir)).select(
+        "user_id", "artist_id", "play_count", no_time.alias("reported_at"), no_time.alias("received_at")
+    ).write.parquet(tables.table_path(data_dir, tables.PLAY_COUNTS))
+
+
 LOADED_SCHEMAS = {
     "typed": "file_name string, line_no bigint, user_id bigint, artist_id bigint, "
              "play_count bigint",
@@ -169,7 +183,7 @@ def upsert_alias_map(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def apply_alias_files(spark: SparkSession, lines: DataFrame, state_dir: str,
-                      files_per_commit: int | None = None) -> str:
+                      files_per_commit: int = 1) -> str:
     """Apply pending alias files to the keyed table; returns the current snapshot path.
 
     Each commit merges the next files (in file_name order) into the latest
@@ -187,12 +201,11 @@ def apply_alias_files(spark: SparkSession, lines: DataFrame, state_dir: str,
     done_files = {k.split("=", 1)[1] for k in applied if k.startswith("file=")}
     files = sorted(r["file_name"] for r in lines.select("file_name").distinct().collect())
     pending = [f for f in files if f not in done_files]
-    step = files_per_commit or max(1, len(pending))
-    for start in range(0, len(pending), step):
-        group = pending[start:start + step]
+    for start in range(0, len(pending), files_per_commit):
+        group = pending[start:start + files_per_commit]
         batch = lines.where(F.col("file_name").isin(group))
-        quarantine(parse_alias_lines(batch)).write.parquet(
-            ledger.new_attempt(os.path.join(state_dir, "quarantine")))
+        held = ledger.new_attempt(os.path.join(state_dir, "quarantine"))
+        quarantine(parse_alias_lines(batch)).write.parquet(held)
         updates = alias_map(batch).select(
             "alias_id", F.col("canonical_id").alias("_new"),
             F.col("source_file").alias("_src"), F.col("n_lines").alias("_cnt"))
@@ -212,7 +225,7 @@ def apply_alias_files(spark: SparkSession, lines: DataFrame, state_dir: str,
         current = ledger.new_attempt(os.path.join(state_dir, f"v{version:06d}"))
         merged.write.parquet(current)
         ledger.record_keys(spark, ledger_dir,
-                           [f"version={version}:{current}"] + [f"file={f}" for f in group])
+                           [f"version={version}:{current}", f"quarantine={held}"] + [f"file={f}" for f in group])
     if current is None:
         current = ledger.new_attempt(os.path.join(state_dir, "empty"))
         spark.createDataFrame([], "alias_id bigint, canonical_id bigint, source_file string, "
@@ -220,6 +233,13 @@ def apply_alias_files(spark: SparkSession, lines: DataFrame, state_dir: str,
     return current
 
 
+def quarantined_alias_lines(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The invalid lines of all applied alias files, each once."""
+    keys = ledger.committed_keys(spark, os.path.join(state_dir, "_ledger"))
+    paths = sorted(k.split("=", 1)[1] for k in keys if k.startswith("quarantine="))
+    return spark.read.schema(LOADED_SCHEMAS["quarantine"]).parquet(*paths)
+
+
 UPSERT_ALIAS_MAP_SQL = """
 WITH parsed AS (
   SELECT file_name, line_no,

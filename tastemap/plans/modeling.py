@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +24,14 @@ SWEEP_RANKS = (2, 10, 20)
 CHOSEN_RANK = 10
 
 
-def train_implicit_als(spark: SparkSession, data_dir: str, rank: int = CHOSEN_RANK
-                       ) -> DataFrame:
-    """Fit ALS on the train split and return both persisted factor tables."""
-    fitted = train_split_model(spark, data_dir, AlsParams(rank=rank))
+def train_implicit_als(spark: SparkSession, data_dir: str, rank: int = CHOSEN_RANK,
+                       params: AlsParams = AlsParams()) -> DataFrame:
+    """Fit ALS on the train split and return both persisted factor tables.
+
+    Like every job here it takes ``params``; large clusters raise its block
+    counts, since at most that many tasks solve factors at once.
+    """
+    fitted = train_split_model(spark, data_dir, replace(params, rank=rank))
     return factors_long(fitted.model)
 
 
@@ -61,22 +66,22 @@ def _score_settings(spark: SparkSession, data_dir: str, settings: list[AlsParams
 
 
 def rank_sweep_validation(spark: SparkSession, data_dir: str, ranks=SWEEP_RANKS,
-                          parallelism: int = 3) -> DataFrame:
+                          parallelism: int = 3, params: AlsParams = AlsParams()) -> DataFrame:
     """Validation overlap of one ALS fit per rank, on one shared split.
 
     Each fitted model stays in the model store for later scoring.
     """
-    results = _score_settings(spark, data_dir, [AlsParams(rank=r) for r in ranks],
+    results = _score_settings(spark, data_dir, [replace(params, rank=r) for r in ranks],
                               "validation", parallelism)
     return spark.createDataFrame(
         [(p.rank, mean, n, skipped) for p, mean, n, skipped in results],
         "rank int, mean_overlap double, n_users bigint, n_skipped bigint")
 
 
-def final_test_evaluation(spark: SparkSession, data_dir: str, rank: int = CHOSEN_RANK
-                          ) -> DataFrame:
+def final_test_evaluation(spark: SparkSession, data_dir: str, rank: int = CHOSEN_RANK,
+                          params: AlsParams = AlsParams()) -> DataFrame:
     """Test-split overlap of the chosen rank, fitted on the train split only."""
-    fitted = train_split_model(spark, data_dir, AlsParams(rank=rank))
+    fitted = train_split_model(spark, data_dir, replace(params, rank=rank))
     summary = _evaluate_fitted(spark, data_dir, fitted, "test")
     return summary.select(F.lit(rank).cast("int").alias("rank"), *ev.SUMMARY_COLUMNS)
 
@@ -88,7 +93,7 @@ GRID_ALPHAS = (0.01, 1.0, 40.0)
 
 def als_grid_search(spark: SparkSession, data_dir: str, ranks=GRID_RANKS,
                     reg_params=GRID_REG_PARAMS, alphas=GRID_ALPHAS,
-                    parallelism: int = 4) -> DataFrame:
+                    parallelism: int = 4, params: AlsParams = AlsParams()) -> DataFrame:
     """Validation overlap over rank x regParam x alpha; flags the best setting.
 
     Spark's tuners split the data themselves and score only held-out pairs,
@@ -96,7 +101,7 @@ def als_grid_search(spark: SparkSession, data_dir: str, ranks=GRID_RANKS,
     one distributed fit and one distributed evaluation per setting, on one
     split, with a few settings in flight at once.
     """
-    settings = [AlsParams(rank=r, reg_param=reg, alpha=a)
+    settings = [replace(params, rank=r, reg_param=reg, alpha=a)
                 for r in ranks for reg in reg_params for a in alphas]
     results = _score_settings(spark, data_dir, settings, "validation", parallelism)
     rows = [(p.rank, float(p.reg_param), float(p.alpha), mean, n, skipped)
@@ -122,7 +127,7 @@ def named_top_n(spark: SparkSession, data_dir: str, fitted, users: DataFrame) ->
 
 
 def recommend_named_for_user(spark: SparkSession, data_dir: str, user_id: int | None = None,
-                             n: int = 5) -> DataFrame:
+                             n: int = 5, params: AlsParams = AlsParams()) -> DataFrame:
     """Five named picks of the rank-10 model for one listener, as numbered lines.
 
     Without ``user_id`` the heaviest listener by total plays is served.
@@ -131,7 +136,7 @@ def recommend_named_for_user(spark: SparkSession, data_dir: str, user_id: int |
         user_id = (common.plays(spark, data_dir).groupBy("user_id")
                    .agg(F.sum("play_count").alias("t"))
                    .orderBy(F.desc("t"), "user_id").first()["user_id"])
-    fitted = train_split_model(spark, data_dir, AlsParams(rank=CHOSEN_RANK))
+    fitted = train_split_model(spark, data_dir, replace(params, rank=CHOSEN_RANK))
     users = spark.createDataFrame([(int(user_id), n)], "user_id bigint, k int")
     named = named_top_n(spark, data_dir, fitted, users)
     return recommendation_report(named)
@@ -175,13 +180,13 @@ def answer_requests(spark: SparkSession, data_dir: str, requests: DataFrame, fit
     return answers, unanswered
 
 
-def serve_rec_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None
-                       ) -> DataFrame:
+def serve_rec_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       params: AlsParams = AlsParams()) -> DataFrame:
     """Answer every recommendation request with named top-N picks of the rank-10 model.
 
     Unanswered requests and their reasons are written beside the answers.
     """
-    fitted = train_split_model(spark, data_dir, AlsParams(rank=CHOSEN_RANK))
+    fitted = train_split_model(spark, data_dir, replace(params, rank=CHOSEN_RANK))
     answers, unanswered = answer_requests(spark, data_dir, tables.rec_requests(spark, data_dir),
                                           fitted)
     out_dir = out_dir or job_dir(spark, "serve_requests")
@@ -190,9 +195,9 @@ def serve_rec_requests(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def recommend_all_users(spark: SparkSession, data_dir: str, n: int = 10,
-                        out_dir: str | None = None) -> DataFrame:
+                        out_dir: str | None = None, params: AlsParams = AlsParams()) -> DataFrame:
     """Ten new artists for every listener from a model of all plays; writes the table."""
-    fitted = all_plays_model(spark, data_dir, AlsParams(rank=CHOSEN_RANK))
+    fitted = all_plays_model(spark, data_dir, replace(params, rank=CHOSEN_RANK))
     plays = common.corrected_plays(spark, data_dir)
     played = (plays.groupBy("user_id", "artist_id").agg(F.lit(1).alias("_one"))
               .groupBy("user_id").agg(F.collect_list("artist_id").alias("played")))
@@ -207,10 +212,10 @@ def recommend_all_users(spark: SparkSession, data_dir: str, n: int = 10,
     return spark.read.parquet(path)
 
 
-def similar_artists_from_factors(spark: SparkSession, data_dir: str, k: int = 10
-                                 ) -> DataFrame:
+def similar_artists_from_factors(spark: SparkSession, data_dir: str, k: int = 10,
+                                 params: AlsParams = AlsParams()) -> DataFrame:
     """Each artist's ten nearest other artists by cosine similarity of rank-10 factors."""
-    fitted = train_split_model(spark, data_dir, AlsParams(rank=CHOSEN_RANK))
+    fitted = train_split_model(spark, data_dir, replace(params, rank=CHOSEN_RANK))
     items = fitted.item_factors.withColumn("_norm", norm(F.col("features")))
     unit = items.where(F.col("_norm") > 0).select(
         "id", F.transform("features", lambda v: v.cast("double") / F.col("_norm")).alias("features"))

@@ -27,11 +27,10 @@ from tastemap.sources import tables
 class FittedModel:
     """A persisted ALS model with its factor tables."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, path: str):
         self.path = path
         self.model = ALSModel.load(os.path.join(path, "model"))
-        self.user_factors = spark.read.parquet(os.path.join(path, "user_factors"))
-        self.item_factors = spark.read.parquet(os.path.join(path, "item_factors"))
+        self.user_factors, self.item_factors = factor_tables(self.model)
 
 
 def fit_or_load(spark: SparkSession, train: DataFrame, path: str, params: AlsParams,
@@ -40,13 +39,10 @@ def fit_or_load(spark: SparkSession, train: DataFrame, path: str, params: AlsPar
     def build(target: str) -> None:
         model = fit_implicit_als(train, params, item_col=id_col)
         model.write().save(os.path.join(target, "model"))
-        users, items = factor_tables(model)
-        users.write.parquet(os.path.join(target, "user_factors"))
-        items.write.parquet(os.path.join(target, "item_factors"))
         spark.createDataFrame([(json.dumps(params.as_dict()),)], "params string") \
             .coalesce(1).write.json(os.path.join(target, "params"))
 
-    return FittedModel(spark, ledger.build_once(spark, path, build))
+    return FittedModel(ledger.build_once(spark, path, build))
 
 
 def train_split_model(spark: SparkSession, data_dir: str, params: AlsParams = AlsParams()

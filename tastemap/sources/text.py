@@ -18,19 +18,22 @@ QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``file_name, line_no, line``.
+    """Read text files as ``file_name, line_no, line``, numbered from 1 in file order.
 
-    Line numbers follow file order: a split's start offset, then the row's
-    position within the split.  The numbering window runs per file, so one
-    task holds one file's lines.
+    Large files are read in blocks.  Lines are counted per block, and a block's
+    first number follows from the blocks before it, so no task holds a whole file.
     """
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("pos"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"))
-    order = Window.partitionBy("file_name").orderBy("block_start", "pos")
-    return raw.select("file_name", F.row_number().over(order).cast("bigint").alias("line_no"), "line")
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (raw.groupBy("file_name", "block").agg(F.min("position").alias("first"), F.count("*").alias("lines"))
+              .select("file_name", "block",
+                      (F.coalesce(F.sum("lines").over(before), F.lit(0)) - F.col("first") + 1).alias("shift")))
+    return raw.join(blocks, ["file_name", "block"]).select(
+        "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line")
 
 
 def _is_integer(col: Column) -> Column:

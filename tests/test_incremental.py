@@ -176,6 +176,7 @@ def test_alias_upserts_in_file_order(spark, tmp_out):
     got = {r.alias_id: (r.canonical_id, r.source_file, r.n_updates)
            for r in spark.read.parquet(path).collect()}
     assert got == {5: (9, "f2.txt", 2), 7: (8, "f3.txt", 2)}
+    assert [r.line for r in ingest.quarantined_alias_lines(spark, tmp_out).collect()] == ["x\t1"]
 
 
 def test_daily_append_is_idempotent(spark, tmp_out):
