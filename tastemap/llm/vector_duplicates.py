@@ -17,6 +17,7 @@ ROTATIONS = 8
 KEY_BITS = 16
 TABLES = 20
 ROWS_AT_ONCE = 512
+BLOCK_ROWS = 8_192
 
 
 def learn_rotation(sample: np.ndarray, seed: int, steps: int = 30) -> np.ndarray:
@@ -44,10 +45,13 @@ def hamming_keys(vectors: np.ndarray, center: np.ndarray, rotation: np.ndarray,
     return np.stack([bits[:, t * width:(t + 1) * width] @ weights for t in range(tables)], axis=1).astype(np.uint16)
 
 
-def links_in_bucket(vectors: np.ndarray, keys: np.ndarray, copies: np.ndarray, table: int, threshold: float):
+def links_in_bucket(vectors: np.ndarray, keys: np.ndarray, copies: np.ndarray, blocks: np.ndarray, between: bool,
+                    table: int, threshold: float):
     """Links of one bucket: counts per row of links new in this table, and roots.
 
-    A pair that also shares a key of an earlier table was counted there.
+    A pair that also shares a key of an earlier table was counted there.  Where
+    two blocks of a large bucket meet, only pairs ``between`` them count: those within
+    a block are counted where the block meets itself.
     """
     counts = np.zeros(len(vectors), np.int64)
 
@@ -57,7 +61,7 @@ def links_in_bucket(vectors: np.ndarray, keys: np.ndarray, copies: np.ndarray, t
             left, right = np.nonzero(near)
             left += start
             left, right = left[left != right], right[left != right]
-            new = np.ones(len(left), bool)
+            new = blocks[left] != blocks[right] if between else np.ones(len(left), bool)
             for earlier in range(table):
                 new &= keys[left, earlier] != keys[right, earlier]
             np.add.at(counts, left[new], copies[right[new]])
@@ -67,7 +71,7 @@ def links_in_bucket(vectors: np.ndarray, keys: np.ndarray, copies: np.ndarray, t
 
 
 def near_duplicate_vectors(table: DataFrame, *, vec_id: str = "vec_id", embedding: str = "embedding",
-                           threshold: float = 0.95) -> DataFrame:
+                           threshold: float = 0.95, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Link vectors whose cosine, in double precision, is at least ``threshold``.
 
     Returns one row per vector: ``vec_id``, ``n_links`` (other vectors linked
@@ -78,7 +82,9 @@ def near_duplicate_vectors(table: DataFrame, *, vec_id: str = "vec_id", embeddin
     Rotations are fitted on at most 10,000 distinct vectors.  Every distinct
     vector is then entered in 20 tables under 16-bit substrings of its codes;
     vectors that share a bucket are compared by their original components.
-    Identical vectors are entered once, with their number.
+    Identical vectors are entered once, with their number.  A bucket of more than
+    ``block_rows`` vectors is cut into blocks, and each pair of blocks is a group of
+    its own, so no task holds a whole large bucket and no link is lost.
     """
     id_type = table.schema[vec_id].dataType.simpleString()
     vectors = table.select(F.col(vec_id).alias("vec_id"), F.col(embedding).cast("array<double>").alias("vector"))
@@ -121,14 +127,14 @@ def near_duplicate_vectors(table: DataFrame, *, vec_id: str = "vec_id", embeddin
             packed = pa.array([row.tobytes() for row in rows], pa.binary())
             codes = pa.array([row.tobytes() for row in keys], pa.binary())
             lengths = np.array([len(x) for x in values], np.int64)
-            for number in range(keys.shape[1]):
-                bucket = (lengths << 32) + (number << 16) + keys[:, number]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(bucket), batch.column("node"), batch.column("copies"), codes, packed],
-                    ["bucket", "node", "copies", "codes", "vector"])
+            buckets = (lengths[:, None] << 32) + (np.arange(keys.shape[1]) << 16) + keys
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(buckets), pa.list_(pa.int64())), batch.column("node"), batch.column("copies"), codes, packed],
+                ["buckets", "node", "copies", "codes", "vector"])
 
     def compare(batches):
         held: list[pa.RecordBatch] = []
+        group = None
 
         def found():
             rows = pa.Table.from_batches(held).combine_chunks()
@@ -137,7 +143,8 @@ def near_duplicate_vectors(table: DataFrame, *, vec_id: str = "vec_id", embeddin
             units = np.frombuffer(b"".join(rows["vector"].to_pylist())).reshape(len(rows), -1)
             codes = np.frombuffer(b"".join(rows["codes"].to_pylist()), np.uint16).reshape(len(rows), -1)
             number = rows["bucket"][0].as_py() >> 16 & 0xFFFF
-            roots, counts = links_in_bucket(units, codes, rows["copies"].to_numpy(), number, threshold)
+            roots, counts = links_in_bucket(units, codes, rows["copies"].to_numpy(), rows["block"].to_numpy(),
+                                            rows["low"][0] != rows["high"][0], number, threshold)
             linked = np.flatnonzero((counts > 0) | (roots != np.arange(len(roots))))
             if len(linked):
                 nodes = rows["node"].to_numpy()
@@ -146,21 +153,33 @@ def near_duplicate_vectors(table: DataFrame, *, vec_id: str = "vec_id", embeddin
                     ["a", "b", "links"])
 
         for batch in batches:
-            buckets = batch.column("bucket").to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(buckets)) + 1).tolist(), len(buckets)]
+            groups = np.stack([batch.column(name).to_numpy() for name in ("bucket", "low", "high")], axis=1)
+            cuts = [0, *(np.flatnonzero(np.diff(groups, axis=0).any(axis=1)) + 1).tolist(), len(groups)]
             for start, end in itertools.pairwise(cuts):
-                if held and start < end and held[-1].column("bucket")[0].as_py() != buckets[start]:
+                if start == end:
+                    continue
+                if held and group != tuple(groups[start]):
                     yield from found()
                     held = []
-                if start < end:
-                    held.append(batch.slice(start, end - start))
+                group = tuple(groups[start])
+                held.append(batch.slice(start, end - start))
         if held:
             yield from found()
 
-    links = stored(
+    entered = stored(
         distinct.select("node", "copies", "vector")
-        .mapInArrow(enter, "bucket long, node long, copies long, codes binary, vector binary")
-        .repartition("bucket").sortWithinPartitions("bucket", "node")
+        .mapInArrow(enter, "buckets array<long>, node long, copies long, codes binary, vector binary"), "vector-codes")
+    large = (entered.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count()
+             .where(F.col("count") > block_rows)
+             .select("bucket", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks")))
+    links = stored(
+        entered.select(F.explode("buckets").alias("bucket"), "node", "copies", "codes", "vector")
+        .join(large, "bucket", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        .withColumn("block", F.pmod("node", "blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                "block", "node", "copies", "codes", "vector")
+        .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high", "node")
         .mapInArrow(compare, "a long, b long, links long"), "vector-links")
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     components = connected_components(links)

@@ -80,6 +80,7 @@ def test_vectors_match_comparing_all_pairs(spark):
     odd = [None, [0.0] * 32, [None] + [1.0] * 31, [float("nan")] * 32, [float("inf")] * 32, [1.0, 2.0], []]
     table = spark.createDataFrame(list(enumerate(vectors + odd)), "vec_id long, embedding array<double>")
     found = near_duplicate_vectors(table).orderBy("vec_id").toPandas()
+    assert near_duplicate_vectors(table, block_rows=2).orderBy("vec_id").toPandas().equals(found)
     links = found["n_links"].to_numpy()
     assert (links[len(vectors):] == 0).all() and found["kept"][len(vectors):].all()
     expected = near.sum(axis=1)
