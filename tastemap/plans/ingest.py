@@ -66,32 +66,27 @@ LOADED_SCHEMAS = {
 }
 
 
-def load_play_count_lines(spark: SparkSession, lines: DataFrame, out_dir: str,
-                          files_per_commit: int = 500) -> None:
-    """Load text lines, a group of files per commit, into typed, quarantine and
-    per-file count tables under ``out_dir``.
-
-    Each group is written to fresh folders and then recorded in the ledger
-    together with its files, so a restart skips recorded files, rewrites an
-    unrecorded group into new folders and never loses or repeats a line.
+def load_play_count_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> None:
+    """Load the lines of all new files into typed, quarantine and per-file count
+    tables under ``out_dir``, in one scan.
+
+    New files are those without a recorded count.  The tables are written to
+    fresh folders and then recorded, so a restart skips loaded files, writes
+    an unrecorded load again and never loses or repeats a line.
     """
-    ledger_dir = os.path.join(out_dir, "_ledger")
-    done = ledger.committed_keys(spark, ledger_dir)
-    files = sorted(r["file_name"] for r in lines.select("file_name").distinct().collect())
-    pending = [f for f in files if f"file={f}" not in done]
-    for start in range(0, len(pending), files_per_commit):
-        group = pending[start:start + files_per_commit]
-        parsed = parse_play_count_lines(lines.where(F.col("file_name").isin(group))).persist()
-        commit = "c" + uuid.uuid4().hex
-        parsed.where("valid").select(*TYPED_PLAY_COLUMNS).write.parquet(
-            os.path.join(out_dir, "typed", f"commit={commit}"))
-        quarantine(parsed).write.parquet(os.path.join(out_dir, "quarantine", f"commit={commit}"))
-        parsed.groupBy("file_name").agg(
-            F.count_if(F.col("valid")).alias("n_valid"),
-            F.count_if(~F.col("valid")).alias("n_invalid")).write.parquet(
-            os.path.join(out_dir, "file_counts", f"commit={commit}"))
-        parsed.unpersist()
-        ledger.record_keys(spark, ledger_dir, [f"commit={commit}"] + [f"file={f}" for f in group])
+    loaded = read_loaded(spark, out_dir, "file_counts").select("file_name")
+    pending = lines.join(loaded, "file_name", "left_anti")
+    if pending.isEmpty():
+        return
+    parsed = parse_play_count_lines(pending).persist()
+    commit = "commit=c" + uuid.uuid4().hex
+    parsed.where("valid").select(*TYPED_PLAY_COLUMNS).write.parquet(os.path.join(out_dir, "typed", commit))
+    quarantine(parsed).write.parquet(os.path.join(out_dir, "quarantine", commit))
+    parsed.groupBy("file_name").agg(
+        F.count_if(F.col("valid")).alias("n_valid"),
+        F.count_if(~F.col("valid")).alias("n_invalid")).write.parquet(os.path.join(out_dir, "file_counts", commit))
+    parsed.unpersist()
+    ledger.record_keys(spark, os.path.join(out_dir, "_ledger"), [commit])
 
 
 def read_loaded(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
