@@ -1,5 +1,5 @@
 """Column expressions shared by the operators. All run inside the JVM."""
 
-from tastemap.functions.parsing import strict_long, strip_one_cr, field
+from tastemap.functions.parsing import strict_long, strip_one_cr
 from tastemap.functions.hashing import split_bucket, split_label
 from tastemap.functions.timeparts import utc_date, week_start

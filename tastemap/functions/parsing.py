@@ -23,8 +23,3 @@ def strict_long(col: Column) -> Column:
     64-bit range become null instead of wrapping.
     """
     return F.when(col.rlike(INTEGER_PATTERN), col.try_cast("bigint"))
-
-
-def field(parts: Column, index: int) -> Column:
-    """The index-th (0-based) element of a split result, or null if absent."""
-    return F.get(parts, index)
