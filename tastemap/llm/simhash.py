@@ -15,6 +15,7 @@ from tastemap.llm.storage import stored
 
 BITS = 64
 PIVOTS = 16
+BLOCK_ROWS = 32_768
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -70,13 +71,15 @@ def linked_within(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> np.nda
     return local_roots(len(keys), links)
 
 
-def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
+def link_fingerprints(prints: DataFrame, max_bits: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Components of distinct fingerprints (column ``fingerprint``) linked within ``max_bits``.
 
     The bits are cut into ``max_bits + 2`` blocks.  Fingerprints that differ in at
     most ``max_bits`` bits agree in at least two blocks, so each pair that links
     meets under one of the keys made of two blocks; each key is a group, compared
     by its pivot table.  A group sends out one link per member, never its pairs.
+    A key of more than ``block_rows`` fingerprints is cut into blocks and each two
+    blocks are a group of their own, so no task holds a whole large key.
     Returns ``node`` and ``component`` for fingerprints that link.
     """
     bounds = [round(i * BITS / (max_bits + 2)) for i in range(max_bits + 3)]
@@ -106,8 +109,15 @@ def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found[1][nodes]), pa.array(found[1][roots[nodes]])], ["a", "b"])
 
+    entries = prints.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
+    large = (entries.groupBy("key").count().where(F.col("count") > block_rows)
+             .select("key", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks")))
+    met = F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other"))
     return connected_components(
-        prints.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
+        entries.join(large, "key", "left")
+        .withColumn("block", F.pmod(F.xxhash64("fingerprint"), "blocks").cast("int"))
+        .withColumn("other", F.explode_outer(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("key", F.when(F.col("blocks").isNull(), F.col("key")).otherwise(met))
         .repartition("key").sortWithinPartitions("key").select("key", "fingerprint")
         .mapInArrow(links, "a long, b long"))
 

@@ -4,7 +4,7 @@ import numpy as np
 import xxhash
 
 from tastemap.llm.components import connected_components
-from tastemap.llm.simhash import keep_one_per_group, linked_within, near_duplicates
+from tastemap.llm.simhash import keep_one_per_group, link_fingerprints, linked_within, near_duplicates
 from tastemap.llm.vector_duplicates import near_duplicate_vectors
 
 
@@ -44,6 +44,14 @@ def test_pivot_table_loses_no_link():
     assert links and linked_within(keys, prints, 4).tolist() == smallest_reachable(400, links)
 
 
+def test_large_keys_lose_no_link_when_cut_into_blocks(spark):
+    random = np.random.default_rng(6)
+    prints = sorted({int(base) ^ 1 << int(bit) for base in random.integers(0, 1 << 62, 5) for bit in random.integers(0, 60, 12)})
+    table = spark.createDataFrame([(x,) for x in prints], "fingerprint long")
+    whole = sorted(link_fingerprints(table, 4).collect())
+    assert whole and sorted(link_fingerprints(table, 4, block_rows=3).collect()) == whole
+
+
 def test_near_duplicates_match_comparing_all_pairs(documents):
     random = np.random.default_rng(4)
     words = [f"w{i}" for i in range(500)]
