@@ -21,19 +21,21 @@ def language_dictionaries(labelled: DataFrame, *, text: str = "text", lang: str
                           documents_per_language: int = 300, chars_per_document: int = 1500) -> dict[str, bytes]:
     """Raw dictionary content for every language among the labelled rows.
 
-    The sample is bounded: per language, the ``documents_per_language`` texts of
-    smallest hash, of each at most ``chars_per_document`` characters from its
-    middle.  Rows without text or language teach nothing.
+    The sample is bounded: per language, the ``documents_per_language`` distinct texts
+    of smallest hash, of each at most ``chars_per_document`` characters from its
+    middle.  Copies of a text count once.  Rows without text or language teach nothing.
     """
     length = F.char_length("text")
     first = F.greatest(F.lit(1), (length / 2 - chars_per_document / 2).cast("int"))
-    order = Window.partitionBy("lang").orderBy("hash", "text")
-    sample = (labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-              .select("lang", F.xxhash64("text").alias("hash"),
-                      F.substring("text", first, F.lit(chars_per_document)).alias("text"))
-              .withColumn("rank", F.row_number().over(order))
-              .where(F.col("rank") <= documents_per_language)
-              .select("lang", "text").orderBy("lang", "rank").collect())
+    texts = (labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
+             .select("lang", F.xxhash64("text").alias("hash"),
+                     F.substring("text", first, F.lit(chars_per_document)).alias("text")))
+    # Hashes are ranked first, so only the texts of the sample move.
+    chosen = (texts.select("lang", "hash").distinct()
+              .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("hash")))
+              .where(F.col("rank") <= documents_per_language))
+    sample = (texts.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "rank").agg(F.min("text").alias("text"))
+              .orderBy("lang", "rank").collect())
     content: dict[str, list[str]] = {}
     for row in sample:
         content.setdefault(row["lang"], []).append(row["text"])

@@ -52,6 +52,8 @@ def test_languages(documents, odd_documents):
     labelled = documents([(i, ENGLISH, "en", "w") for i in range(3)] + [(9, GERMAN, "de", "w"), (10, None, "fr", "w")])
     dictionaries = language_dictionaries(labelled)
     assert sorted(dictionaries) == ["de", "en"]
+    copied = labelled.unionByName(documents([(100 + i, GERMAN, "de") for i in range(50)]))
+    assert language_dictionaries(copied)["de"].count(b"fuchs") == 1
     texts = documents([(1, "The lazy DOG and the quick fox"), (2, "der faule Hund und der Fuchs"), (3, "12 34!"), (4, None)])
     found = identify_languages(texts, dictionaries).orderBy("doc_id").collect()
     assert [row["lang_pred"] for row in found] == ["en", "de", "und", "und"]
