@@ -22,6 +22,7 @@ DIMENSIONS = 4
 CURVE_BITS = 12
 HASHED_IDS = 4096
 TOKENS_PER_TASK = 4_000_000
+MAX_TASKS = 20_000
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -95,9 +96,10 @@ def pack_along_curve(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "te
         .mapInArrow(encode, f"doc_id {id_type}, curve_key long, n_tokens long, id_type string, ids binary"),
         "curve-encoded")
 
-    # Ranges of the curve with about equal numbers of documents, one per task.
+    # Ranges of the curve with about equal numbers of documents, one per task.  A task
+    # streams its range, so beyond MAX_TASKS ranges grow without needing more memory.
     total = encoded.agg(F.sum("n_tokens")).first()[0] or 0
-    tasks = math.ceil(total / TOKENS_PER_TASK)
+    tasks = min(math.ceil(total / TOKENS_PER_TASK), MAX_TASKS)
     cuts = encoded.approxQuantile("curve_key", [i / tasks for i in range(1, tasks)], 0.1 / tasks) if tasks > 1 else []
     cuts = sorted(set(cuts))
     if cuts:
