@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 
 INT32_MAX = 2_147_483_647
 INT32_MIN = -2_147_483_648
-# A zero count is still a listening row: preference 1 and confidence 1.
-# ALS drops non-positive ratings from the preference, so zero counts are
-# passed as this tiny positive value, which leaves confidence at 1.
-ZERO_COUNT_RATING = 1e-30
 
 
 @dataclass(frozen=True)
@@ -57,15 +53,14 @@ def fit_implicit_als(train: DataFrame, params: AlsParams = AlsParams(),
                      count_col: str = "play_count", check_ids: bool = True) -> ALSModel:
     """Fit implicit ALS on every train row, copies not merged.
 
-    Preference is 1 for every row and confidence ``1 + alpha * count``.
+    A positive count has preference 1 and confidence ``1 + alpha * count``.  A
+    count of zero says no more than no row at all, but its ids get factors too.
     """
     if check_ids:
         check_int32_ids(train, user_col, item_col)
-    rating = F.when(F.col(count_col) > 0, F.col(count_col).cast("float")).otherwise(
-        F.lit(ZERO_COUNT_RATING).cast("float"))
     ratings = train.select(F.col(user_col).cast("int").alias("user"),
                            F.col(item_col).cast("int").alias("item"),
-                           rating.alias("rating")).persist()
+                           F.col(count_col).cast("float").alias("rating")).persist()
     als = ALS(rank=params.rank, maxIter=params.max_iter, regParam=params.reg_param,
               alpha=params.alpha, seed=params.seed, implicitPrefs=True, nonnegative=False,
               numUserBlocks=params.num_user_blocks, numItemBlocks=params.num_item_blocks,

@@ -20,14 +20,16 @@ def planted(spark):
 
 def test_user_factors_solve_normal_equations(spark):
     train = planted(spark).where("split = 'train'")
-    train = train.unionByName(train.limit(3).withColumn("play_count", F.lit(0)))
+    silent = spark.createDataFrame([(900, 1, 0, "train"), (1, 901, 0, "train")], train.schema)
+    train = train.unionByName(train.limit(3).withColumn("play_count", F.lit(0))).unionByName(silent)
     model = fit_implicit_als(train, AlsParams(rank=4, num_user_blocks=2, num_item_blocks=2))
     users, items = factor_tables(model)
-    solved = solve_side(train.select("user_id", "artist_id", "play_count"), items,
+    assert not any(users.where("id = 900").first().features) and not any(items.where("id = 901").first().features)
+    solved = solve_side(train.where("play_count > 0").select("user_id", "artist_id", "play_count"), items,
                         "user_id", "artist_id", rank=4, alpha=0.01, reg=0.01)
     pairs = (users.join(solved.withColumnRenamed("features", "solved"), "id")
              .select("features", "solved").collect())
-    assert len(pairs) == users.count()
+    assert len(pairs) == users.count() - 1
     for r in pairs:
         a, b = np.array(r.features, dtype=float), np.array(r.solved)
         assert np.linalg.norm(a - b) <= 1e-4 * max(np.linalg.norm(b), 1e-6) + 1e-6
