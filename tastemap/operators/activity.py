@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemap.functions.timeparts import seconds_between, week_start
+from tastemap.functions.timeparts import seconds_between, utc_date, week_start
+from tastemap.operators.catalog import resolve_names
+
+# The catalog's "[unknown]" artist, which stands for every play without a name.
+PLACEHOLDER_ARTIST = 50
 
 
 def user_stats(plays: DataFrame) -> DataFrame:
@@ -158,13 +162,10 @@ def play_count_histogram(raw: DataFrame) -> DataFrame:
     """Rows per power-of-two play-count bucket, with zero and null buckets.
 
     ``bucket_lo`` is 0 for a zero count, null for a null count, otherwise
-    the largest power of two not above the count.  Negative counts have no
-    power-of-two bucket and are reported under their own value.
+    the largest power of two not above the count.  Negative counts mirror this.
     """
-    pc = F.col("play_count")
-    lo = (F.when(pc.isNull(), F.lit(None).cast("bigint"))
-          .when(pc <= 0, pc)
-          .otherwise(F.expr("shiftleft(1L, length(bin(play_count)) - 1)")))
+    power = F.expr("shiftleft(1L, length(bin(abs(play_count))) - 1)")
+    lo = F.when(F.col("play_count") > 0, power).when(F.col("play_count") < 0, -power).otherwise(F.col("play_count"))
     counts = raw.groupBy(lo.alias("bucket_lo")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("play_count").alias("total_plays"))
     total = F.sum("n_rows").over(Window.partitionBy())
@@ -185,3 +186,27 @@ def weekly_active(plays: DataFrame) -> DataFrame:
 
 def lateness_seconds():
     return seconds_between(F.col("received_at"), F.col("reported_at"))
+
+
+def year_review(plays: DataFrame, names: DataFrame, aliases: DataFrame, top: int = 5) -> DataFrame:
+    """Per listener and UTC year of reported time: totals, artists and the most-played ones.
+
+    The placeholder artist counts in the total only.  Only the top artists of
+    each year are looked up by name.
+    """
+    known = F.col("artist_id") != PLACEHOLDER_ARTIST
+    best = Window.partitionBy("user_id", "year").orderBy(~known, F.desc("plays"), "artist_id")
+    heard = (plays.groupBy("user_id", "artist_id", F.year(utc_date(F.col("reported_at"))).alias("year"))
+             .agg(F.sum("play_count").alias("plays"))
+             .withColumn("first_year", F.min("year").over(Window.partitionBy("user_id", "artist_id")))
+             .withColumn("place", F.row_number().over(best)))
+    listed = F.sort_array(F.collect_list(F.when(known & (F.col("place") <= top), F.struct("place", "artist_id"))))
+    reviews = heard.groupBy("user_id", "year").agg(
+        F.sum("plays").alias("total_plays"), F.count_if(known).alias("n_artists"),
+        F.count_if(known & (F.col("year") == F.col("first_year"))).alias("new_artists"),
+        listed["artist_id"].alias("top_artists"))
+    named = resolve_names(reviews.select("*", F.posexplode_outer("top_artists").alias("place", "artist_id")), names, aliases)
+    in_order = F.sort_array(F.collect_list(F.when(F.col("place").isNotNull(), F.struct("place", "name"))))
+    return (named.groupBy("user_id", "year", "total_plays", "n_artists", "new_artists", "top_artists")
+            .agg(in_order["name"].alias("top_names"))
+            .select("user_id", "year", "total_plays", "n_artists", "new_artists", "top_artists", "top_names"))

@@ -88,3 +88,38 @@ def lookup_by_name(names: DataFrame, aliases: DataFrame, query: str) -> DataFram
     return (hits.join(hop, hits["artist_id"] == F.col("_a_id"), "left")
             .select("artist_id", "name",
                     F.coalesce(F.col("_a_to"), F.col("artist_id")).alias("canonical_id")))
+
+
+def suggest_aliases(artists: DataFrame, min_length: int = 5) -> DataFrame:
+    """For each artist, the most-played one whose name is the same or one typing error away.
+
+    ``artists``: ``artist_id, name, plays, norm_name``.  Artists rank by plays, then by
+    smaller id; only higher-ranked ones are suggested, those of equal name first.
+
+    Names that differ in one replaced character are equal once it is taken out at
+    the same place, and a name with one character too many equals the other once
+    it is taken out.  So each name is filed under its shortened forms, and the
+    best artist filed there is the only one to look at: no pairs are formed.
+    """
+    rank = F.struct("plays", (-F.col("artist_id")).alias("order"), F.col("name").alias("name"))
+    ranked = artists.withColumn("rank", rank).select("artist_id", "norm_name", "rank")
+    spellings = ranked.groupBy("norm_name").agg(F.max("rank").alias("best")).checkpoint()
+    length = F.char_length("norm_name")
+    long = spellings.where(length >= min_length).withColumn("whole", F.md5("norm_name"))
+    place = F.explode(F.sequence(F.lit(1), length)).alias("place")
+    shortened = F.concat(F.substring("norm_name", F.lit(1), F.col("place") - 1),
+                         F.substring("norm_name", F.col("place") + 1, length))
+    forms = (long.select("norm_name", "best", place)
+             .select("norm_name", "best", "place", F.md5(shortened).alias("form")))
+    replaced = forms.join(forms.groupBy("form", "place").agg(F.max("best").alias("near")), ["form", "place"])
+    extra = forms.join(long.select(F.col("whole").alias("form"), F.col("best").alias("near")), "form")
+    missing = long.join(forms.groupBy(F.col("form").alias("whole")).agg(F.max("best").alias("near")), "whole")
+    near = (replaced.select("norm_name", "near").unionByName(extra.select("norm_name", "near"))
+            .unionByName(missing.select("norm_name", "near")).groupBy("norm_name").agg(F.max("near").alias("near")))
+    same_name = F.col("best") > F.col("rank")
+    return (ranked.join(spellings, "norm_name").join(near, "norm_name", "left")
+            .withColumn("found", F.when(same_name, F.col("best")).otherwise(F.col("near")))
+            .where(F.col("found") > F.col("rank"))
+            .select("artist_id", F.col("rank.name").alias("name"), F.col("rank.plays").alias("plays"),
+                    (-F.col("found.order")).alias("suggested_id"), F.col("found.name").alias("suggested_name"),
+                    F.col("found.plays").alias("suggested_plays"), same_name.alias("same_name")))

@@ -150,3 +150,13 @@ def artist_name_lookup(spark: SparkSession, data_dir: str, q: str = "the electri
     """Artist ids whose display name matches ``q`` (case and spacing ignored)."""
     return catalog_ops.lookup_by_name(common.names(spark, data_dir),
                                       common.aliases(spark, data_dir), q)
+
+
+def alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aliases the map may lack: artists named like a more-played one, but for a typing error."""
+    mapped = common.aliases(spark, data_dir).where("canonical_id != alias_id").select(F.col("alias_id").alias("artist_id"))
+    plays = common.plays(spark, data_dir).groupBy("artist_id").agg(F.sum("play_count").alias("plays"))
+    artists = (catalog_ops.with_normalized_names(common.names(spark, data_dir)).where("norm_name != ''")
+               .join(mapped, "artist_id", "left_anti").join(plays, "artist_id", "left")
+               .withColumn("plays", F.coalesce("plays", F.lit(0))))
+    return catalog_ops.suggest_aliases(artists)

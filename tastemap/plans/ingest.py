@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from tastemap.functions.timeparts import utc_date
 from tastemap.operators.aliases import alias_map
 from tastemap.operators.catalog import artist_catalog
+from tastemap.operators.training import INT32_MAX
 from tastemap.plans import ledger
 from tastemap.plans.quality import PLAY_LINES_CTES
 from tastemap.session import job_dir
 from tastemap.sources import tables
-from tastemap.sources.text import (parse_alias_lines, parse_artist_lines,
+from tastemap.sources.text import (QUARANTINE_COLUMNS, parse_alias_lines, parse_artist_lines,
                                    parse_play_count_lines, quarantine, read_text_lines)
 
 TYPED_PLAY_COLUMNS = ["file_name", "line_no", "user_id", "artist_id", "play_count"]
@@ -47,15 +48,23 @@ def ingest_play_count_lines(spark: SparkSession, data_dir: str,
 def load_text_files(spark: SparkSession, plays: str, artists: str, aliases: str, data_dir: str) -> None:
     """Turn three kinds of text files into a data folder that every job can read.
 
-    Text carries no times, so the play reports have none either.  ``data_dir``
-    must not hold the tables yet.
+    Text carries no times, so the play reports have none either.  Invalid lines, and
+    plays whose ids don't fit a model, go to the folder's ``quarantine`` table.
+    ``data_dir`` must not hold the tables yet.
     """
     for name, path in ((tables.PLAY_COUNT_LINES, plays), (tables.ARTIST_LINES, artists), (tables.ALIAS_LINES, aliases)):
         read_text_lines(spark, path).write.parquet(tables.table_path(data_dir, name))
+    parsed = parse_play_count_lines(tables.play_count_lines(spark, data_dir))
+    fits = F.col("user_id").between(0, INT32_MAX) & F.col("artist_id").between(0, INT32_MAX)
     no_time = F.lit(None).cast("timestamp")
-    typed_play_lines(tables.play_count_lines(spark, data_dir)).select(
+    parsed.where(F.col("valid") & fits).select(
         "user_id", "artist_id", "play_count", no_time.alias("reported_at"), no_time.alias("received_at")
     ).write.parquet(tables.table_path(data_dir, tables.PLAY_COUNTS))
+    unfit = parsed.where(F.col("valid") & ~fits).withColumn("reason", F.lit("id_out_of_range"))
+    (quarantine(parsed).unionByName(unfit.select(*QUARANTINE_COLUMNS))
+     .unionByName(quarantine(parse_artist_lines(tables.artist_lines(spark, data_dir))))
+     .unionByName(quarantine(parse_alias_lines(tables.alias_lines(spark, data_dir))))
+     .write.parquet(tables.table_path(data_dir, "quarantine")))
 
 
 LOADED_SCHEMAS = {

@@ -23,7 +23,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     Large files are read in blocks.  Lines are counted per block, and a block's
     first number follows from the blocks before it, so no task holds a whole file.
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),

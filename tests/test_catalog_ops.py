@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tastemap.functions.names import normalize_name_py
 from tastemap.operators.activity import global_rank
 from tastemap.operators.aliases import cycle_members, resolve_chains
-from tastemap.operators.catalog import display_names, lookup_by_name, name_conflicts
+from tastemap.operators.catalog import display_names, lookup_by_name, name_conflicts, suggest_aliases
 from tastemap.operators.cooccurrence import co_listened_pairs
 from tastemap.sources import tables
 
@@ -92,3 +92,26 @@ def test_blocked_cooccurrence_equals_naive(spark):
         got = {(r.artist_a, r.artist_b): r.common_listeners
                for r in co_listened_pairs(plays, 5, users_per_block, artists_per_block).collect()}
         assert got == want
+
+
+def within_one_edit(a, b):
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) <= 1
+    a, b = sorted((a, b), key=len)
+    return len(b) == len(a) + 1 and any(b[:i] + b[i + 1:] == a for i in range(len(b)))
+
+
+def test_alias_suggestions_match_comparing_all_names(spark):
+    random = np.random.default_rng(8)
+    names = ["".join(random.choice(list("abé"), random.integers(3, 8))) for _ in range(150)]
+    rows = [(i, name.upper(), int(random.integers(0, 20)), name) for i, name in enumerate(names)]
+    expected = {}
+    for artist, _, plays, name in rows:
+        above = [row for row in rows if (-row[2], row[0]) < (-plays, artist)]
+        near = [row for row in above if row[3] == name] or [
+            row for row in above if min(len(row[3]), len(name)) >= 5 and within_one_edit(row[3], name)]
+        if near:
+            best = min(near, key=lambda row: (-row[2], row[0]))
+            expected[artist] = (name.upper(), plays, *best[:3], best[3] == name)
+    found = suggest_aliases(spark.createDataFrame(rows, "artist_id long, name string, plays long, norm_name string"))
+    assert expected and {row[0]: tuple(row[1:]) for row in found.collect()} == expected

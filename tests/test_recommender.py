@@ -114,6 +114,26 @@ def test_whole_recommender(spark, planted, tmp_out, monkeypatch):
         f"Artist {n} :Artist {ALIASES.get(artist, artist)}" for n, artist in enumerate(best, start=1)]
 
 
+def test_recommender_from_text_files(spark, planted, tmp_out):
+    data, texts = planted
+    folder = os.path.join(tmp_out, "text")
+    os.makedirs(folder)
+    extra = ["5000000000 1 2", "1 -4 2", "7 8"]
+    for name, lines in texts.items():
+        with open(os.path.join(folder, name + ".txt"), "w") as file:
+            file.write("\n".join(lines + extra * (name == "plays")) + "\n")
+    found = pipeline.recommender_from_text_files(
+        spark, *(os.path.join(folder, name + ".txt") for name in texts), os.path.join(tmp_out, "out"), [3], PARAMS)
+    same = spark.read.parquet(os.path.join(pipeline.run_recommender(
+        spark, data, os.path.join(tmp_out, "tables"), [3], PARAMS), "evaluations"))
+    scores = {tuple(row)[:2]: pytest.approx(row.mean_overlap) for row in same.collect()}
+    assert {tuple(row)[:2]: row.mean_overlap for row in found.collect()} == scores and len(scores) == 4
+    left_out = spark.read.parquet(os.path.join(tmp_out, "out", "data", "quarantine.parquet"))
+    assert sorted(map(tuple, left_out.select("line", "reason").collect())) == [
+        ("1 -4 2", "id_out_of_range"), ("5000000000 1 2", "id_out_of_range"), ("7 8", "too_few_fields"),
+        ("not a play", "not_an_integer")]
+
+
 def test_grid_search_flags_the_best_setting(spark, planted):
     found = modeling.als_grid_search(spark, planted[0], (2, 3), (0.1,), (1.0,), params=PARAMS).collect()
     for row in found:
