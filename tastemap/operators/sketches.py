@@ -23,11 +23,12 @@ def distinct_listeners(df: DataFrame, group_col: str, value_col: str, k: int = 4
 
 
 def heavy_hitters(df: DataFrame, key_col: str, epsilon: float = 0.001) -> DataFrame:
-    """``key_col, n_approx``: counts of the frequent keys, at most ``epsilon`` * N too low.
+    """``key_col, n_approx, n_at_most``: bounds of the frequent keys' counts, ``epsilon`` * N apart at most.
 
     A frequent-items sketch of m entries never counts a key too low, and at most
-    2.625 / m * N too high.  That much is taken off again, so an estimate never
-    exceeds the true count.  Keys that are left out have at most ``epsilon`` * N rows.
+    2.625 / m * N too high.  ``n_at_most`` is its count; with that much taken off,
+    ``n_approx`` never exceeds the true count.  Every key in the sketch has a row.
+    Keys that are left out have at most ``epsilon`` * N rows.
     """
     entries = math.ceil(7 / epsilon)
     summary = df.where(F.col(key_col).isNotNull()).agg(
@@ -35,8 +36,26 @@ def heavy_hitters(df: DataFrame, key_col: str, epsilon: float = 0.001) -> DataFr
         F.count("*").alias("n"))
     excess = F.floor(F.col("n") * (2.625 / entries))
     return (summary.select("n", F.explode("top").alias("top"))
-            .select(F.col("top.item").alias(key_col), (F.col("top.count") - excess).alias("n_approx"))
-            .where("n_approx > 0"))
+            .select(F.col("top.item").alias(key_col),
+                    F.greatest(F.col("top.count") - excess, F.lit(1)).alias("n_approx"),
+                    F.col("top.count").alias("n_at_most")))
+
+
+def most_frequent(df: DataFrame, key_col: str, k: int, epsilon: float = 0.001) -> DataFrame:
+    """``key_col, n_approx`` of the ``k`` most frequent keys, counted at most ``epsilon`` * N too high.
+
+    The sketch lists only keys that stand out from its error.  Where fewer than
+    ``k`` do, as in a large catalog of evenly frequent keys, all keys are counted
+    exactly in a second pass, so the list is always full if there are ``k`` keys.
+    """
+    ranking = F.desc("n_approx"), F.asc(key_col)
+    top = (heavy_hitters(df, key_col, epsilon).select(key_col, F.col("n_at_most").alias("n_approx"))
+           .orderBy(*ranking).limit(k))
+    found = top.collect()
+    if len(found) == k:
+        return df.sparkSession.createDataFrame(found, top.schema)
+    return (df.where(F.col(key_col).isNotNull()).groupBy(key_col).agg(F.count("*").alias("n_approx"))
+            .orderBy(*ranking).limit(k))
 
 
 def user_quantiles(df: DataFrame, group_col: str, value_col: str,

@@ -50,6 +50,19 @@ def test_heavy_hitter_bounds(spark):
         assert count - eps * n <= est.get(key, 0) <= count
 
 
+def test_most_frequent_list_is_full_however_even_the_keys(spark):
+    # Made-up keys: 150 that stand out a little from 20,000 rare ones, then only rare ones.
+    rare = np.arange(1000, 21000)
+    for keys in (np.concatenate([np.repeat(np.arange(150), 150), rare]), np.repeat(rare, 2)):
+        df = spark.createDataFrame(pd.DataFrame({"k": np.random.default_rng(2).permutation(keys)})).repartition(5)
+        true = pd.Series(keys).value_counts()
+        got = sketches.most_frequent(df, "k", 100, epsilon=0.01).toPandas()
+        assert got["k"].nunique() == len(got) == 100
+        excess = got["n_approx"] - true[got["k"]].to_numpy()
+        assert excess.between(0, 0.01 * len(keys)).all()
+        assert true[got["k"]].min() == true.iloc[99]
+
+
 def test_top_artists_bounds(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     got = approx.top_artists_approx(spark, data_dir, k=20, epsilon=0.001).toPandas()
@@ -66,6 +79,11 @@ def test_top_artists_bounds(spark, data_root):
             assert artist in set(got.artist_id)
 
 
+def test_top_artists_list_is_full_where_counts_are_below_the_error(spark, data_root):
+    top = approx.top_artists_approx(spark, os.path.join(data_root, "sf0.001"), k=100, epsilon=0.01)
+    assert [r["rank"] for r in top.collect()] == list(range(1, 101))
+
+
 def test_quantile_rank_bound(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     got = approx.user_play_quantiles_approx(spark, data_dir).toPandas().set_index("user_id")
