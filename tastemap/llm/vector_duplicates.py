@@ -13,9 +13,11 @@ from tastemap.llm.components import connected_components, local_roots
 from tastemap.llm.storage import stored
 
 SAMPLE_VECTORS = 10_000
-ROTATIONS = 8
 KEY_BITS = 16
+LEAST_KEY_BITS = 8
 TABLES = 20
+MOST_TABLES = 64
+FOUND = 0.999
 ROWS_AT_ONCE = 512
 BLOCK_ROWS = 8_192
 
@@ -37,12 +39,62 @@ def learn_rotation(sample: np.ndarray, seed: int, steps: int = 30) -> np.ndarray
     return directions @ rotation
 
 
-def hamming_keys(vectors: np.ndarray, center: np.ndarray, rotation: np.ndarray, tables: int) -> np.ndarray:
-    """The substring of each vector's binary code that indexes it in each table."""
+def hamming_keys(vectors: np.ndarray, center: np.ndarray, rotation: np.ndarray, width: int) -> np.ndarray:
+    """The substrings of ``width`` bits of each vector's binary code, one for each table."""
     bits = (vectors - center) @ rotation >= 0
-    width = min(KEY_BITS, bits.shape[1] // tables or 1)
     weights = 1 << np.arange(width)
-    return np.stack([bits[:, t * width:(t + 1) * width] @ weights for t in range(tables)], axis=1).astype(np.uint16)
+    return np.stack([bits[:, start:start + width] @ weights for start in range(0, bits.shape[1] - width + 1, width)],
+                    axis=1).astype(np.uint16)
+
+
+def trial_links(sample: np.ndarray, threshold: float) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of unit vectors that tables are tried on: made ones, and the sample's own.
+
+    A made pair is a vector and the point on the arc to the next vector where their
+    cosine is just ``threshold``.  Of the sample's links, each vector gives its weakest.
+    """
+    following = np.roll(sample, -1, axis=0)
+    aside = following - (sample * following).sum(axis=1, keepdims=True) * sample
+    length = np.linalg.norm(aside, axis=1, keepdims=True)
+    apart = length[:, 0] > 1e-6
+    made = threshold * sample[apart] + max(0.0, 1 - threshold ** 2) ** 0.5 * aside[apart] / length[apart]
+    left, right = [], []
+    for start in range(0, len(sample), ROWS_AT_ONCE):
+        cosines = sample[start:start + ROWS_AT_ONCE] @ sample.T
+        cosines[cosines < threshold] = np.inf
+        rows = np.arange(len(cosines))
+        cosines[rows, start + rows] = np.inf
+        weakest = cosines.argmin(axis=1)
+        linked = np.isfinite(cosines[rows, weakest])
+        left.append(start + rows[linked])
+        right.append(weakest[linked])
+    pairs = [(sample[apart], made), (sample[np.concatenate(left)], sample[np.concatenate(right)])]
+    return [pair for pair in pairs if len(pair[0])]
+
+
+def learn_tables(sample: np.ndarray, center: np.ndarray, threshold: float) -> tuple[list[np.ndarray], int, int]:
+    """Rotations, key width and number of tables that find nearly all trial links.
+
+    The closer all vectors lie to a common direction, the less a link stands out
+    from other pairs: then more tables are taken, and shorter keys where those
+    don't do.  Where no keys do, the width is 0: all vectors share one bucket.
+    """
+    trials = trial_links(sample, threshold)
+    rotations: list[np.ndarray] = []
+    equal: list[list[np.ndarray]] = []
+    for width in range(min(KEY_BITS, sample.shape[1]), LEAST_KEY_BITS - 1, -2) if trials else ():
+        missed = [np.ones(len(left), bool) for left, _ in trials]
+        for table in range(MOST_TABLES):
+            number, part = divmod(table, sample.shape[1] // width)
+            if number == len(rotations):
+                rotations.append(learn_rotation(sample - center, number))
+                equal.append([((left - center) @ rotations[-1] >= 0) == ((right - center) @ rotations[-1] >= 0)
+                              for left, right in trials])
+            for misses, bits in zip(missed, equal[number]):
+                misses &= ~bits[:, part * width:(part + 1) * width].all(axis=1)
+            if table + 1 >= TABLES and all(misses.mean() <= 1 - FOUND for misses in missed):
+                return rotations[:number + 1], width, table + 1
+    return [], 0, 1
 
 
 def links_in_bucket(vectors: np.ndarray, keys: np.ndarray, copies: np.ndarray, blocks: np.ndarray, between: bool,
@@ -80,8 +132,10 @@ def near_duplicate_vectors(table: DataFrame, *, vec_id: str = "vec_id", embeddin
     non-finite components link with nothing, nor do vectors of different length.
 
     Rotations are fitted on at most 10,000 distinct vectors.  Every distinct
-    vector is then entered in 20 tables under 16-bit substrings of its codes;
-    vectors that share a bucket are compared by their original components.
+    vector is then entered in 20 or more tables under substrings of its codes;
+    vectors that share a bucket are compared by their original components.  The
+    tables are as many, and their keys as short, as it takes to find 99.9 % of the
+    sample's links and of pairs just at the threshold (see :func:`learn_tables`).
     Identical vectors are entered once, with their number.  A bucket of more than
     ``block_rows`` vectors is cut into blocks, and each pair of blocks is a group of
     its own, so no task holds a whole large bucket and no link is lost.
@@ -115,15 +169,14 @@ def near_duplicate_vectors(table: DataFrame, *, vec_id: str = "vec_id", embeddin
 
     sample = matrix([row[0] for row in distinct.orderBy("node").limit(SAMPLE_VECTORS).select("vector").collect()])
     center = sample.mean(axis=0)
-    per_rotation = max(1, dimensions // KEY_BITS)
-    rotations = [learn_rotation(sample - center, seed) for seed in range(-(-TABLES // per_rotation))]
+    rotations, width, tables = learn_tables(sample, center, threshold)
 
     def enter(batches):
         for batch in batches:
             values = batch.column("vector")
             rows = matrix(values.to_pylist())
-            keys = np.concatenate([hamming_keys(rows, center, rotation, per_rotation) for rotation in rotations],
-                                  axis=1)[:, :TABLES]
+            keys = (np.concatenate([hamming_keys(rows, center, rotation, width) for rotation in rotations],
+                                   axis=1)[:, :tables] if width else np.zeros((len(rows), tables), np.uint16))
             packed = pa.array([row.tobytes() for row in rows], pa.binary())
             codes = pa.array([row.tobytes() for row in keys], pa.binary())
             lengths = np.array([len(x) for x in values], np.int64)
@@ -174,7 +227,7 @@ def near_duplicate_vectors(table: DataFrame, *, vec_id: str = "vec_id", embeddin
              .select("bucket", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks")))
     links = stored(
         entered.select(F.explode("buckets").alias("bucket"), "node", "copies", "codes", "vector")
-        .join(large, "bucket", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        .join(F.broadcast(large), "bucket", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
         .withColumn("block", F.pmod("node", "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),

@@ -1,6 +1,7 @@
 import re
 
 import numpy as np
+import pytest
 import xxhash
 
 from tastemap.llm.components import connected_components
@@ -95,3 +96,21 @@ def test_vectors_match_comparing_all_pairs(spark):
     assert (links[:len(vectors)] <= expected).all() and links.sum() >= 0.98 * expected.sum()
     assert (found["kept"] == (found["vec_id"] == found["component_id"])).all()
     assert near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("shared", [0.7, 0.9])
+def test_vectors_with_a_common_direction_keep_their_links(spark, shared):
+    # Made-up pairs, most of them just above the threshold, whose mean cosine with all others is ``shared``.
+    random = np.random.default_rng(7)
+
+    def units(rows):
+        return rows / np.linalg.norm(rows, axis=-1, keepdims=True)
+
+    common = units(random.normal(size=64))
+    first = units(shared ** 0.5 * common + (1 - shared) ** 0.5 * units(random.normal(size=(1500, 64))))
+    vectors = np.concatenate([first, units(first + 0.31 * units(random.normal(size=first.shape)))])
+    near = vectors @ vectors.T >= 0.95
+    np.fill_diagonal(near, False)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    links = near_duplicate_vectors(table, block_rows=1000).agg({"n_links": "sum"}).first()[0]
+    assert near.sum() > 1000 and 0.99 * near.sum() <= links <= near.sum()
