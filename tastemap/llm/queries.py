@@ -12,6 +12,8 @@ from tastemap.llm.mixing import mix_sources
 from tastemap.llm.quality_classifier import learn_quality, score_quality
 from tastemap.llm.quality_rules import assess_quality
 from tastemap.llm.simhash import near_duplicates
+from tastemap.llm.storage import stored
+from tastemap.llm.token_alignment import align_tokenizers, weigh_links
 from tastemap.llm.token_files import read_token_files, write_token_files
 from tastemap.llm.toxicity import learn_toxicity, score_toxicity
 from tastemap.llm.vector_duplicates import near_duplicate_vectors
@@ -81,3 +83,11 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     model = learn_quality(docs.where(~in_fold(5, 0)).join(labels.select("doc_id", "quality"), "doc_id"))
     return score_quality(docs, model).withColumn("held_out", in_fold(5, 0))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, with a digest of the aligned groups."""
+    aligned = align_tokenizers(read_table(spark, data_dir, "documents"))
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    weighed = weigh_links(stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "token-alignment"))
+    return weighed.withColumn("n_groups", F.col("n_links"))
