@@ -15,25 +15,26 @@ from tastemap.llm.tokens import pieces
 UNDETERMINED = "und"
 LEVEL = 9
 PIECE_BYTES = 4096
+RANKING_PARTS = 16
 
 
 def language_dictionaries(labelled: DataFrame, *, text: str = "text", lang: str = "lang",
-                          documents_per_language: int = 300, chars_per_document: int = 1500) -> dict[str, bytes]:
+                          documents_per_language: int = 150) -> dict[str, bytes]:
     """Raw dictionary content for every language among the labelled rows.
 
     The sample is bounded: per language, the ``documents_per_language`` distinct texts
-    of smallest hash, of each at most ``chars_per_document`` characters from its
-    middle.  Copies of a text count once.  Rows without text or language teach nothing.
+    of smallest hash, each of them whole.  Copies of a text count once.  Rows without
+    text or language teach nothing.
     """
-    length = F.char_length("text")
-    first = F.greatest(F.lit(1), (length / 2 - chars_per_document / 2).cast("int"))
     texts = (labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-             .select("lang", F.xxhash64("text").alias("hash"),
-                     F.substring("text", first, F.lit(chars_per_document)).alias("text")))
-    # Hashes are ranked first, so only the texts of the sample move.
-    chosen = (texts.select("lang", "hash").distinct()
-              .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("hash")))
-              .where(F.col("rank") <= documents_per_language))
+             .withColumn("hash", F.xxhash64("text")))
+    # Hashes are ranked first, so only the texts of the sample move.  They are ranked in
+    # parts before they are ranked by language, so no task sees all of a language.
+    chosen = texts.select("lang", "hash").distinct().withColumn("part", F.pmod("hash", F.lit(RANKING_PARTS)))
+    for group in (["lang", "part"], ["lang"]):
+        chosen = (chosen.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy("hash")))
+                  .where(F.col("rank") <= documents_per_language))
+    chosen = chosen.drop("part")
     sample = (texts.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "rank").agg(F.min("text").alias("text"))
               .orderBy("lang", "rank").collect())
     content: dict[str, list[str]] = {}
@@ -105,5 +106,9 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], *, doc_i
 
 def keep_identified_documents(docs: DataFrame, dictionaries: dict[str, bytes], *, text: str = "text",
                               min_margin: float = 0.01) -> DataFrame:
-    """The rows of ``docs``, all columns, whose language is identified beyond the margin."""
+    """The rows of ``docs``, all columns, whose language is identified beyond the margin.
+
+    Texts that are null, empty or without a letter have no language and go.  Repeated
+    rows are judged alike.  An empty table stays empty.
+    """
     return docs.where(language_column(F.col(text), dictionaries, min_margin)["score"] >= 0.5)

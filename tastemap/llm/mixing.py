@@ -113,7 +113,8 @@ def apply_mix(docs: DataFrame, mix: DataFrame, *, doc_id: str = "doc_id") -> Dat
 
     Rows that repeat an id are each taken as often as the most taken of them.
     """
-    copies = (mix.groupBy(F.col("doc_id").alias("_document")).agg(F.max("copies").alias("_copies"))
-              .where("_copies > 0"))
-    return (docs.join(copies, docs[doc_id].eqNullSafe(copies["_document"]))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns))
+    copies = mix.groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    # As one value, a row can't clash with the columns of the mix.
+    rows = docs.select(F.struct("*").alias("row"))
+    return (rows.join(copies, rows["row"][doc_id].eqNullSafe(copies["doc_id"]))
+            .select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*"))

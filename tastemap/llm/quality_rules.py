@@ -122,9 +122,14 @@ def assess_quality(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
 
 def keep_quality_documents(docs: DataFrame, *, text: str = "text", host: str = "source",
                            max_host_rate: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, all columns, whose text passes and whose host isn't rejected."""
-    measures = base_measures(F.col(text))
-    failed = bind(measures, lambda m: base_failed(m["n_words"], m["n_repeat_words"]))
-    measured = stored(docs.select(F.col(host).alias("host"), failed.alias("base_failed")), "quality-failures")
-    rejected = host_verdicts(measured, max_host_rate).where("host_rejected").select(F.col("host").alias(host))
-    return docs.where(~failed).join(rejected, host, "left_anti").select(docs.columns)
+    """The rows of ``docs``, all columns, whose text passes and whose host isn't rejected.
+
+    Null and empty texts have no words and go.  Repeated rows are judged alike, and
+    each counts for its host.  Rows without a host are judged by their text alone.
+    """
+    failed = bind(base_measures(F.col(text)), lambda m: base_failed(m["n_words"], m["n_repeat_words"]))
+    # Each row is kept with its verdict, so texts are measured once.
+    judged = stored(docs.select(F.col(host).alias("host"), failed.alias("base_failed"), F.struct("*").alias("row")),
+                    "judged-documents")
+    rejected = host_verdicts(judged, max_host_rate).where("host_rejected").select("host")
+    return judged.where("not base_failed").join(rejected, "host", "left_anti").select("row.*")

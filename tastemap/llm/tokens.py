@@ -51,12 +51,15 @@ class TextEncoder(dict):
     remembered of its lower-case form and of the comma or full stop behind it,
     and words of plain letters go straight to the vocabulary.  Tokenizers that
     keep white space get whole texts.
+
+    The name of a special token in a text gives that token's id, as it does when the
+    tokenizer encodes the text itself.
     """
 
     def __init__(self, specification: str, max_words: int = 1_000_000, max_word_bytes: int = 64):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(specification)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.max_words = max_words
         self.max_word_bytes = max_word_bytes
         self.by_word = self._ids("\n an  ox's\t") == self._ids("an") + self._ids("ox's")
@@ -71,7 +74,7 @@ class TextEncoder(dict):
 
     def _encode_word(self, word: bytes) -> bytes:
         text = word.decode()
-        if self.by_part:
+        if self.by_part and not any(name in text.lower() for name in self.special):
             if text[-1] in ",." and text[-2:-1].isalpha():
                 return self[word[:-1]] + self[word[-1:]]
             if word != word.lower():

@@ -2,6 +2,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tastemap.llm.language import identify_languages, keep_identified_documents, language_dictionaries
 from tastemap.llm.mixing import apply_mix, mix_sources, source_targets
@@ -54,6 +55,8 @@ def test_languages(documents, odd_documents):
     assert sorted(dictionaries) == ["de", "en"]
     copied = labelled.unionByName(documents([(100 + i, GERMAN, "de") for i in range(50)]))
     assert language_dictionaries(copied)["de"].count(b"fuchs") == 1
+    long = f"erstes {GERMAN * 200} letztes"
+    assert language_dictionaries(documents([(1, long, "de")])) == {"de": long.lower().encode()}
     texts = documents([(1, "The lazy DOG and the quick fox"), (2, "der faule Hund und der Fuchs"), (3, "12 34!"), (4, None)])
     found = identify_languages(texts, dictionaries).orderBy("doc_id").collect()
     assert [row["lang_pred"] for row in found] == ["en", "de", "und", "und"]
@@ -95,6 +98,8 @@ def test_mix_meets_targets_with_whole_copies(documents, odd_documents):
     assert sorted(mix.collect()) == sorted(mix_sources(rows.repartition(7)).collect())
     repeated = apply_mix(rows, mix)
     assert repeated.columns == rows.columns and repeated.count() == mix.agg({"copies": "sum"}).first()[0]
+    named = rows.withColumnsRenamed({"lang": "copies", "kept": "row"}).withColumn("_copy", F.lit("mine"))
+    assert apply_mix(named, mix).where("_copy = 'mine' and row = 'x' and copies = 'en'").count() == repeated.count()
     assert mix_sources(odd_documents).count() == odd_documents.count() and mix_sources(rows.limit(0)).count() == 0
 
 

@@ -16,17 +16,22 @@ from tastemap.llm.tokens import default_tokenizer_path, text_encoder
 @pytest.fixture(scope="module")
 def whole_text_ids():
     tokenizer = Tokenizer.from_file(default_tokenizer_path())
-    tokenizer.encode_special_tokens = True
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.text(max_size=60))
-def test_words_encode_like_whole_texts(text):
-    path = default_tokenizer_path()
-    encoder = text_encoder(open(path, encoding="utf-8").read())
-    expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == expected
+@given(st.lists(st.one_of(st.text(max_size=20), st.sampled_from(["<|endoftext|>", "<|StartOfText|>", "<|startoftext|>,"])),
+                max_size=5).map("".join))
+def test_words_encode_like_whole_texts(whole_text_ids, text):
+    encoder = text_encoder(open(default_tokenizer_path(), encoding="utf-8").read())
+    assert [*np.frombuffer(encoder.encode(text.encode()), "<u4").tolist(), 1] == whole_text_ids(text)
+
+
+def test_names_of_special_tokens_give_their_ids(documents, whole_text_ids):
+    rows = documents([(1, "a <|endoftext|> b"), (2, "a<|startoftext|>b")])
+    found = {piece["doc_id"]: np.frombuffer(piece["ids"], "<u4").tolist() for piece in pack_along_curve(rows).collect()}
+    assert found == {1: whole_text_ids("a <|endoftext|> b"), 2: whole_text_ids("a<|startoftext|>b")}
+    assert 49407 in found[1] and len(found[1]) == 4
 
 
 @given(st.lists(st.one_of(st.integers(0, 70_000), st.integers(0, 2**64 - 1), st.just(0))))
