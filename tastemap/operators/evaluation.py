@@ -50,20 +50,7 @@ def top_x_per_user(splits: DataFrame, universe: DataFrame, user_factors: DataFra
     factor.  Candidates are universe items with a factor, minus the user's
     train items.
     """
-    cutoffs = heldout_cutoffs(splits, heldout, id_col)
-    queries = (cutoffs.select("user_id", "x")
-               .join(user_factors.select(F.col("id").alias("user_id"), "features"), "user_id")
-               .join(train_item_sets(splits, id_col), "user_id", "left"))
-    targets = item_factors.join(universe.select(F.col(id_col).alias("id")), "id", "left_semi")
-    return top_k_dot(queries, targets, query_id="user_id", target_id=id_col,
-                     k_col="x", exclude_col="train_items")
-
-
-def recommendation_hits(top: DataFrame, splits: DataFrame, heldout: str = VALIDATION,
-                        id_col: str = "artist_id") -> DataFrame:
-    """Predicted items that the user played in the held-out split, once each."""
-    return (top.select("user_id", id_col)
-            .join(heldout_pairs(splits, heldout, id_col), ["user_id", id_col], "left_semi"))
+    return PreparedEvaluation(splits, universe, heldout, id_col).top_x(user_factors, item_factors)
 
 
 def user_overlap(top: DataFrame, splits: DataFrame, heldout: str = VALIDATION,
@@ -98,48 +85,63 @@ def evaluate(splits: DataFrame, universe: DataFrame, user_factors: DataFrame,
              item_factors: DataFrame, heldout: str = VALIDATION,
              id_col: str = "artist_id") -> DataFrame:
     """Mean top-X overlap of a factor model: one summary row."""
-    top = top_x_per_user(splits, universe, user_factors, item_factors, heldout, id_col)
-    return summarize(user_overlap(top, splits, heldout, id_col), splits, heldout)
+    return PreparedEvaluation(splits, universe, heldout, id_col).summary(user_factors, item_factors)
 
 
 class PreparedEvaluation:
-    """The model-independent inputs of an evaluation, computed once.
+    """The model-independent inputs of an evaluation, from one grouping of the split table.
 
-    Rank sweeps and grid searches score many models on one split; the
-    held-out cutoffs with each user's train items, the candidate universe
-    and the held-out pairs are the same for all of them, so they are
-    persisted once and released with :meth:`release`.
+    ``users`` has one row per held-out user: ``user_id``, ``x``, and the distinct
+    ``train_items`` and ``heldout_items``.  Pairs are formed with partial aggregation
+    first, so the lists are bounded by the catalog, not by a user's rows.  Users and
+    candidates are written to the checkpoint folder, so rank sweeps and grid searches
+    score any number of models on them.
     """
 
     def __init__(self, splits: DataFrame, universe: DataFrame, heldout: str = VALIDATION,
                  id_col: str = "artist_id"):
-        self.heldout = heldout
         self.id_col = id_col
-        self.users = (heldout_cutoffs(splits, heldout, id_col).select("user_id", "x")
-                      .join(train_item_sets(splits, id_col), "user_id", "left")).persist()
-        self.universe = universe.select(F.col(id_col).alias("id")).persist()
-        self.pairs = heldout_pairs(splits, heldout, id_col).withColumn("_hit", F.lit(1)).persist()
+        held, train = F.col("split") == heldout, F.col("split") == TRAIN
+        pairs = (splits.where(held | train).groupBy("user_id", id_col)
+                 .agg(F.count_if(held).alias("held"), F.max(train).alias("trained")))
+        self.users = (pairs.groupBy("user_id")
+                      .agg(F.sum("held").alias("x"), F.collect_list(F.when(F.col("trained"), F.col(id_col))).alias("train_items"),
+                           F.collect_list(F.when(F.col("held") > 0, F.col(id_col))).alias("heldout_items"))
+                      .where("x > 0").checkpoint())
+        self.universe = universe.select(F.col(id_col).alias("id")).checkpoint()
 
     def top_x(self, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
+        """Each user's X best unseen candidates: ``user_id, position, artist_id, score``."""
         queries = self.users.join(
             user_factors.select(F.col("id").alias("user_id"), "features"), "user_id")
         targets = item_factors.join(self.universe, "id", "left_semi")
         return top_k_dot(queries, targets, query_id="user_id", target_id=self.id_col,
                          k_col="x", exclude_col="train_items")
 
+    def _hits(self, top: DataFrame) -> DataFrame:
+        predicted = top.groupBy("user_id").agg(F.collect_list(self.id_col).alias("predicted"))
+        return (self.users.select("user_id", "x", "heldout_items").join(predicted, "user_id")
+                .withColumn("hits", F.array_intersect("predicted", "heldout_items")))
+
+    def hits(self, top: DataFrame) -> DataFrame:
+        """Predicted items that the user played in the held-out split, once each."""
+        return self._hits(top).select("user_id", F.explode("hits").alias(self.id_col))
+
+    def overlaps(self, top: DataFrame) -> DataFrame:
+        """``user_id, x, n_predicted, n_hits, overlap`` per ranked user."""
+        return (self._hits(top)
+                .select("user_id", "x", F.size("predicted").cast("long").alias("n_predicted"),
+                        F.size("hits").cast("long").alias("n_hits"))
+                .withColumn("overlap", F.col("n_hits") / F.col("n_predicted")))
+
     def summary(self, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
-        top = self.top_x(user_factors, item_factors)
-        per_user = (top.join(self.pairs, ["user_id", self.id_col], "left")
-                    .groupBy("user_id").agg((F.count("_hit") / F.count(F.lit(1))).alias("overlap")))
+        """One row: ``mean_overlap`` (null if none), ``n_users``, ``n_skipped``."""
+        per_user = self.overlaps(self.top_x(user_factors, item_factors)).select("user_id", "overlap")
         marked = self.users.select("user_id").join(per_user, "user_id", "left")
         return marked.agg(F.avg("overlap").alias("mean_overlap"),
                           F.count("overlap").alias("n_users"),
                           F.count_if(F.col("overlap").isNull()).alias("n_skipped"))
 
-    def release(self) -> None:
-        for df in (self.users, self.universe, self.pairs):
-            df.unpersist()
-
 
 def popularity_factors(splits: DataFrame, id_col: str = "artist_id"
                        ) -> tuple[DataFrame, DataFrame]:
@@ -176,8 +178,8 @@ def sampled_estimate(splits: DataFrame, universe: DataFrame, user_factors: DataF
     """
     sample_factors = sampled_users(user_factors.withColumnRenamed("id", "user_id"),
                                    fraction, seed).withColumnRenamed("user_id", "id")
-    top = top_x_per_user(splits, universe, sample_factors, item_factors, heldout, id_col)
-    per_user = user_overlap(top, splits, heldout, id_col)
+    prepared = PreparedEvaluation(splits, universe, heldout, id_col)
+    per_user = prepared.overlaps(prepared.top_x(sample_factors, item_factors))
     return per_user.agg(F.avg("overlap").alias("mean_overlap_est"),
                         F.count(F.lit(1)).alias("n_sampled"),
                         (F.stddev_samp("overlap") / F.sqrt(F.count(F.lit(1)))).alias("std_error"))

@@ -4,8 +4,9 @@ Scoring every user against every item is the dominant cost of evaluation
 and serving: at small scale it is already billions of pairs.  The kernel
 here blocks the problem the way a distributed matrix product does:
 
-* queries (a vector, a per-query ``k`` and an optional exclusion list) are
-  hashed into query blocks; targets (id and vector) into target chunks;
+* targets (id and vector) whose counted size is small are broadcast, and only the
+  queries (a vector, a per-query ``k`` and an optional exclusion list) are shuffled;
+* more targets are hashed into chunks and the queries into blocks;
 * each target chunk is copied once to every query block, so one task holds
   one (query block, target chunk) group and no cross join is planned;
 * a task keeps its target chunk in memory and the queries stream past it: numpy
@@ -32,6 +33,11 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StructField,
 
 # Cells of the score matrix computed at once inside a task (8 bytes each).
 SCORE_CELLS_PER_BATCH = 4_000_000
+# Scores computed by one task; a task streams its queries, so it may do more.
+SCORE_CELLS_PER_TASK = 100_000_000
+MAX_TASKS = 20_000
+# Vector components of all targets (8 bytes each) up to which they are broadcast.
+MAX_SHARED_VALUES = 16_000_000
 # Target rows per chunk; a chunk and a query block meet in one group.
 TARGET_CHUNK_ROWS = 250_000
 
@@ -167,10 +173,26 @@ def _rank_groups(batches: Iterator[pd.DataFrame], has_exclusions: bool, cells_pe
                               t_ids, t_vecs, cells_per_batch)
 
 
+def _shared_targets(targets: DataFrame, cells_per_batch: int, has_exclusions: bool):
+    """A ranking function for batches of queries that holds all targets as one broadcast matrix."""
+    table = targets.sort("id").toArrow()
+    vectors = np.array(table["vec"].to_pylist(), np.float64)
+    shared = targets.sparkSession.sparkContext.broadcast((table["id"].to_numpy(), vectors))
+
+    def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for queries in batches:
+            if len(queries):
+                yield top_k_exact(queries["id"].to_numpy(np.int64), _vectors(queries["vec"]),
+                                  queries["k"].to_numpy(np.int64), list(queries["excl"]) if has_exclusions else None,
+                                  *shared.value, cells_per_batch)
+
+    return rank
+
+
 def top_k_dot(queries: DataFrame, targets: DataFrame, *, query_id: str, target_id: str,
               target_col: str = "id", features: str = "features", k_col: str = "k", exclude_col: str | None = None,
               query_blocks: int | None = None, target_chunk_rows: int = TARGET_CHUNK_ROWS,
-              cells_per_batch: int = SCORE_CELLS_PER_BATCH) -> DataFrame:
+              cells_per_batch: int = SCORE_CELLS_PER_BATCH, max_shared_values: int = MAX_SHARED_VALUES) -> DataFrame:
     """Each query's best ``k`` targets by dot product of ``features``.
 
     ``queries``: ``query_id, features, k[, exclude_col]`` (one row per query);
@@ -178,29 +200,39 @@ def top_k_dot(queries: DataFrame, targets: DataFrame, *, query_id: str, target_i
     ``query_id, position, target_id, score``; position 1 is the best, ties
     go to the smaller target id, excluded targets are skipped, and a query
     gets ``min(k, available targets)`` rows.
+
+    Targets of at most ``max_shared_values`` vector components in all go to the
+    tasks as they are; more are copied chunk by chunk to blocks of queries.  Both
+    sides are written and counted first, so the number of tasks follows from the
+    scores to compute, not from the session's shuffle partitions.
     """
-    spark = queries.sparkSession
-    # The targets (an item factor table) are materialised once: their count
-    # sizes the chunks and the replicated scan below reads the stored copy.
-    targets = targets.where(F.col(features).isNotNull()).select(target_col, features).checkpoint()
-    n_targets = targets.count()
-    n_chunks = max(1, math.ceil(n_targets / target_chunk_rows))
-    n_blocks = query_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_blocks = max(1, n_blocks)
+    targets = (targets.where(F.col(features).isNotNull())
+               .select(F.col(target_col).cast("long").alias("id"), F.col(features).cast("array<double>").alias("vec"))
+               .checkpoint())
+    excluded = F.col(exclude_col) if exclude_col else F.lit(None)
+    queries = (queries.where(F.col(features).isNotNull())
+               .select(F.col(query_id).cast("long").alias("id"), F.col(features).cast("array<double>").alias("vec"),
+                       F.coalesce(F.col(k_col), F.lit(0)).cast("long").alias("k"),
+                       excluded.cast("array<long>").alias("excl"))
+               .checkpoint())
+    n_targets, n_values = targets.agg(F.count("*"), F.coalesce(F.sum(F.size("vec")), F.lit(0))).first()
+    n_tasks = min(MAX_TASKS, max(1, math.ceil(queries.count() * n_targets / SCORE_CELLS_PER_TASK)))
+    if n_values <= max_shared_values:
+        ranked = queries.repartition(n_tasks, "id").mapInPandas(
+            _shared_targets(targets, cells_per_batch, exclude_col is not None), RESULT_SCHEMA)
+        return _named(ranked, query_id, target_id)
 
-    def rows(df: DataFrame, id_col: str, k, excluded) -> DataFrame:
-        return df.select(F.col(id_col).cast("long").alias("id"), F.col(features).cast("array<double>").alias("vec"),
-                         k.cast("long").alias("k"), excluded.cast("array<long>").alias("excl"))
+    n_chunks = max(1, math.ceil(n_targets / target_chunk_rows))
+    n_blocks = query_blocks or math.ceil(n_tasks / n_chunks)
 
     def numbers(n: int):
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    q = (rows(queries.where(F.col(features).isNotNull()), query_id, F.coalesce(F.col(k_col), F.lit(0)),
-              F.col(exclude_col) if exclude_col else F.lit(None))
-         .withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int")).withColumn("chunk", numbers(n_chunks)))
-    t = (rows(targets, target_col, F.lit(None), F.lit(None))
-         .withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(n_chunks)).cast("int")).withColumn("block", numbers(n_blocks)))
+    q = (queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int"))
+         .withColumn("chunk", numbers(n_chunks)))
     # Targets have no k: they sort before the queries of their group, by id.
+    t = (targets.withColumn("k", F.lit(None).cast("long")).withColumn("excl", F.lit(None).cast("array<long>"))
+         .withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(n_chunks)).cast("int")).withColumn("block", numbers(n_blocks)))
     ranked = (t.unionByName(q)
               .select((F.col("block") * n_chunks + F.col("chunk")).alias("group"), "id", "vec", "k", "excl")
               .repartitionById(n_blocks * n_chunks, "group")
@@ -211,5 +243,8 @@ def top_k_dot(queries: DataFrame, targets: DataFrame, *, query_id: str, target_i
         w = Window.partitionBy("qid").orderBy(F.desc("score"), F.asc("tid"))
         ranked = (ranked.withColumn("position", F.row_number().over(w).cast("int"))
                   .where(F.col("position") <= F.col("k")))
-    return ranked.select(F.col("qid").alias(query_id), "position",
-                         F.col("tid").alias(target_id), "score")
+    return _named(ranked, query_id, target_id)
+
+
+def _named(ranked: DataFrame, query_id: str, target_id: str) -> DataFrame:
+    return ranked.select(F.col("qid").alias(query_id), "position", F.col("tid").alias(target_id), "score")

@@ -14,6 +14,7 @@ from tastemap.operators.catalog import display_names
 from tastemap.operators.splits import assign_splits
 from tastemap.session import work_root
 from tastemap.sources import tables
+from tastemap.sources.files import listed_files
 
 SPLIT_SEED = 13
 SPLIT_WEIGHTS = (40, 40, 20)
@@ -43,23 +44,12 @@ def splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_splits(plays(spark, data_dir), SPLIT_SEED, SPLIT_WEIGHTS)
 
 
-def table_files(spark: SparkSession, path: str) -> list[str]:
-    """Every file of a table with its length and modification time, in path order."""
-    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
-    found = []
-    while files.hasNext():
-        status = files.next()
-        found.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
-    return sorted(found)
-
-
 def data_key(spark: SparkSession, data_dir: str, used: tuple[str, ...] = (tables.PLAY_COUNTS,), **parts) -> str:
     """A short key for results derived from a data folder with given parameters.
 
     It changes whenever a file of a table in ``used`` is added, removed or rewritten.
     """
-    files = [table_files(spark, tables.table_path(data_dir, name)) for name in used]
+    files = [listed_files(spark, tables.table_path(data_dir, name)) for name in used]
     text = json.dumps({"data": files, **parts}, sort_keys=True)
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 

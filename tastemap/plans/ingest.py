@@ -270,44 +270,44 @@ def append_play_deliveries(spark: SparkSession, data_dir: str, out_dir: str | No
         "user_id", "artist_id", "play_count", "reported_at", "received_at", "arrival_date")
 
 
-def append_by_arrival_day(spark: SparkSession, rows: DataFrame, out_dir: str,
-                          days_per_commit: int = 184) -> DataFrame:
+def append_by_arrival_day(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataFrame:
     """Load rows into a curated table partitioned by UTC arrival date; returns it.
 
-    A day is pending while the input holds more of its rows than the table.
-    Pending days are loaded in date order, a group of days per job into a fresh
-    commit folder, which is then recorded.  Of a day that was loaded while it
-    was still filling, only the rows that came later are added.  A restart
-    loads a half-written group again into a new folder, so every row is present
-    exactly as often as in the input.  Copies are kept and nothing is filtered.
+    A day is pending while the input holds more of its rows than the table.  One job
+    writes all pending days into a fresh commit folder; then each day's part of it
+    is recorded by itself, in date order.  Readers take recorded parts only.  After a
+    stop, the days recorded so far stay and the others are loaded again, so every
+    row is present exactly as often as in the input.  Of a day that was loaded while
+    it was still filling, only the rows that came later are added.  Copies are kept
+    and nothing is filtered.
     """
     table = os.path.join(out_dir, "curated")
-    ledger_dir = os.path.join(out_dir, "_ledger")
+    days_dir = os.path.join(out_dir, "_days")
     dated = rows.withColumn("arrival_date", utc_date(F.col("received_at")))
 
     def loaded() -> DataFrame:
-        commits = sorted(k for k in ledger.committed_keys(spark, ledger_dir) if k.startswith("commit="))
-        if not commits:
+        parts = [name.split("_") for name in ledger.marked(spark, days_dir)]
+        if not parts:
             return dated.limit(0)
-        return (spark.read.option("basePath", table)
-                .parquet(*[os.path.join(table, c) for c in commits]).select(dated.columns))
+        return (spark.read.schema(dated.schema).option("basePath", table)
+                .parquet(*[os.path.join(table, f"commit={commit}", f"arrival_date={day}") for day, commit in parts])
+                .select(dated.columns))
 
     held = {r["arrival_date"]: r["count"] for r in loaded().groupBy("arrival_date").count().collect()}
     arrived = {r["arrival_date"]: r["count"] for r in dated.groupBy("arrival_date").count().collect()}
     pending = sorted(day for day, count in arrived.items() if count > held.get(day, 0))
-    for start in range(0, len(pending), days_per_commit):
-        group = pending[start:start + days_per_commit]
-        in_group = F.col("arrival_date").isin(group)
-        # The arrival-time range lets the scan skip row groups outside the
-        # batch (rows are stored in arrival order); the date list is exact.
-        batch = dated.where((F.col("received_at") >= F.lit(group[0]).cast("timestamp") - F.expr("INTERVAL 1 DAY"))
-                            & (F.col("received_at") < F.date_add(F.lit(group[-1]), 2).cast("timestamp"))
-                            & in_group)
-        if any(day in held for day in group):
-            batch = batch.exceptAll(loaded().where(in_group))
+    if pending:
+        is_pending = F.col("arrival_date").isin(pending)
+        # The arrival-time range lets the scan skip row groups of earlier days
+        # (rows are stored in arrival order); the date list is exact.
+        batch = dated.where((F.col("received_at") >= F.lit(pending[0]).cast("timestamp") - F.expr("INTERVAL 1 DAY"))
+                            & is_pending)
+        if any(day in held for day in pending):
+            batch = batch.exceptAll(loaded().where(is_pending))
         commit = "c" + uuid.uuid4().hex
         batch.write.partitionBy("arrival_date").parquet(os.path.join(table, f"commit={commit}"))
-        ledger.record_keys(spark, ledger_dir, [f"commit={commit}"] + [f"day={d}" for d in group])
+        for day in pending:
+            ledger.mark(spark, days_dir, f"{day}_{commit}")
     return loaded()
 
 

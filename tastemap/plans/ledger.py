@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tastemap.sources.files import listed_files
+
 _LEDGER_SCHEMA = StructType([StructField("key", StringType(), False)])
 
 
@@ -46,6 +48,19 @@ def record_keys(spark: SparkSession, ledger_dir: str, keys: list[str]) -> None:
     spark.createDataFrame([(k,) for k in keys], _LEDGER_SCHEMA).coalesce(1).write.json(entry)
 
 
+def mark(spark: SparkSession, folder: str, name: str) -> None:
+    """Record a name by an empty file, which a store creates in one step."""
+    fs, path = _fs(spark, os.path.join(folder, name))
+    fs.create(path, True).close()
+
+
+def marked(spark: SparkSession, folder: str) -> list[str]:
+    """All names recorded by :func:`mark`, sorted."""
+    if not path_exists(spark, folder):
+        return []
+    return sorted(os.path.basename(entry.split("|")[0]) for entry in listed_files(spark, folder))
+
+
 def new_attempt(base: str, name: str = "attempt") -> str:
     """A fresh folder for one write attempt under ``base`` (``<name>=<id>``).
 

@@ -77,16 +77,16 @@ per_user AS (
 
 
 def _topx(spark: SparkSession, data_dir: str, heldout: str = "validation"):
+    """The evaluation inputs and each user's top X under the stand-in model."""
     sp, users, items = _standin(spark, data_dir)
-    universe = common.universe(spark, data_dir)
-    top = ev.top_x_per_user(sp, universe, users, items, heldout)
-    return sp, top.withColumn("score", F.col("score").cast("bigint"))
+    prepared = ev.PreparedEvaluation(sp, common.universe(spark, data_dir), heldout)
+    return prepared, prepared.top_x(users, items)
 
 
 def top_x_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each validation user's X best unseen candidates under the stand-in model."""
     _, top = _topx(spark, data_dir)
-    return top.select("user_id", "position", "artist_id", "score")
+    return top.select("user_id", "position", "artist_id", F.col("score").cast("bigint").alias("score"))
 
 
 TOP_X_PER_USER_SQL = "WITH" + TOPX_CTES + """
@@ -95,8 +95,8 @@ SELECT user_id, position, artist_id, score FROM topx"""
 
 def recommendation_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-X predictions that the user really played in the validation split."""
-    sp, top = _topx(spark, data_dir)
-    return ev.recommendation_hits(top, sp, "validation")
+    prepared, top = _topx(spark, data_dir)
+    return prepared.hits(top)
 
 
 RECOMMENDATION_HITS_SQL = "WITH" + TOPX_CTES + """
@@ -106,8 +106,8 @@ SELECT t.user_id, t.artist_id FROM topx t JOIN held h
 
 def user_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per evaluated user: X, predictions, hits and the overlap fraction."""
-    sp, top = _topx(spark, data_dir)
-    return ev.user_overlap(top, sp, "validation")
+    prepared, top = _topx(spark, data_dir)
+    return prepared.overlaps(top)
 
 
 USER_OVERLAP_SQL = "WITH" + TOPX_CTES + """
@@ -117,8 +117,8 @@ SELECT user_id, x, n_predicted, n_hits, overlap FROM per_user"""
 def evaluate_model(spark: SparkSession, data_dir: str, heldout: str = "validation"
                    ) -> DataFrame:
     """Mean top-X overlap of the stand-in model on a held-out split."""
-    sp, top = _topx(spark, data_dir, heldout)
-    return ev.summarize(ev.user_overlap(top, sp, heldout), sp, heldout)
+    sp, users, items = _standin(spark, data_dir)
+    return ev.evaluate(sp, common.universe(spark, data_dir), users, items, heldout)
 
 
 EVALUATE_MODEL_SQL = "WITH" + TOPX_CTES + """,

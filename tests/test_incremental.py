@@ -6,13 +6,15 @@ All rows here are made up for the tests.
 import datetime as dt
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from tastemap.operators import activity
 from tastemap.operators.training import AlsParams
-from tastemap.plans import common, ingest, pipeline
+from tastemap.plans import common, ingest, ledger, pipeline
+from tastemap.sources.files import listed_files
 from tastemap.streaming import jobs
 
 T0 = dt.datetime(2025, 3, 3, 12, 0, 0)  # a Monday
@@ -181,9 +183,8 @@ def test_alias_upserts_in_file_order(spark, tmp_out):
 
 def test_daily_append_is_idempotent(spark, tmp_out):
     rows = all_rows(spark, 3)
-    ingest.append_by_arrival_day(spark, rows.where(F.col("received_at") < ts(1)), tmp_out,
-                                 days_per_commit=1)
-    ingest.append_by_arrival_day(spark, rows, tmp_out, days_per_commit=1)
+    ingest.append_by_arrival_day(spark, rows.where(F.col("received_at") < ts(1)), tmp_out)
+    ingest.append_by_arrival_day(spark, rows, tmp_out)
     got = ingest.append_by_arrival_day(spark, rows, tmp_out)
     assert got.count() == rows.count() == 12
     assert got.where("arrival_date = DATE'2025-03-03'").count() == 6
@@ -217,6 +218,38 @@ def test_daily_append_takes_rows_that_come_after_a_day_was_loaded(spark, tmp_out
         assert sorted(found.collect()) == sorted(first.union(later).collect())
 
 
+def test_a_stop_between_two_days_keeps_the_first(spark, tmp_out, monkeypatch):
+    rows = _plays(spark, [(f"2024-03-0{day}", [(u, day, 1) for u in range(3)]) for day in (1, 2, 3)])
+    mark = ledger.mark
+
+    def stop_on_the_second(spark, folder, name):
+        if name.startswith("2024-03-02"):
+            raise InterruptedError
+        mark(spark, folder, name)
+
+    monkeypatch.setattr(ledger, "mark", stop_on_the_second)
+    with pytest.raises(InterruptedError):
+        ingest.append_by_arrival_day(spark, rows, tmp_out)
+    monkeypatch.undo()
+    first, = ledger.marked(spark, os.path.join(tmp_out, "_days"))
+    found = ingest.append_by_arrival_day(spark, rows, tmp_out)
+    assert sorted(found.drop("arrival_date").collect()) == sorted(rows.collect())
+    days = ledger.marked(spark, os.path.join(tmp_out, "_days"))
+    assert first in days and len(days) == 3
+
+
+def test_thousands_of_files_are_listed_at_once(spark, tmp_out):
+    for i in range(3000):
+        os.makedirs(f"{tmp_out}/day={i % 5}", exist_ok=True)
+        with open(f"{tmp_out}/day={i % 5}/{i}.parquet", "w") as file:
+            file.write("x" * (i % 7))
+    started = time.monotonic()
+    files = listed_files(spark, tmp_out)
+    assert time.monotonic() - started < 2
+    assert len(files) == 3000 and files == sorted(files)
+    assert sum(int(entry.split("|")[1]) for entry in files) == sum(i % 7 for i in range(3000))
+
+
 def test_stored_results_follow_added_files(spark, tmp_out):
     table = os.path.join(tmp_out, "play_counts.parquet")
     _plays(spark, [("2024-03-01", [(u, u % 3, 1) for u in range(20)])]).write.parquet(table)

@@ -43,12 +43,12 @@ def test_distributed_top_k_independent_of_blocking(spark):
     q = spark.createDataFrame(users, "user_id bigint, features array<double>, k int, excl array<bigint>")
     t = spark.createDataFrame(items, "id bigint, features array<double>")
     one = top_k_dot(q, t, query_id="user_id", target_id="item_id", exclude_col="excl",
-                    query_blocks=1)
+                    query_blocks=1, max_shared_values=0)
     many = top_k_dot(q, t, query_id="user_id", target_id="item_id", exclude_col="excl",
-                     query_blocks=3, target_chunk_rows=37)
+                     query_blocks=3, target_chunk_rows=37, max_shared_values=0)
+    shared = top_k_dot(q, t, query_id="user_id", target_id="item_id", exclude_col="excl")
     a = sorted(tuple(r) for r in one.collect())
-    b = sorted(tuple(r) for r in many.collect())
-    assert a == b
+    assert sorted(tuple(r) for r in many.collect()) == sorted(tuple(r) for r in shared.collect()) == a
     expect = brute_force(users.user_id, users.features, users.k, users.excl, items.id, items.features)
     assert sorted((u, p, i, s) for u, p, i, s in a) == expect
     assert one.where(F.col("position") > 29).count() == 0
@@ -65,6 +65,26 @@ def test_kernel_exact_on_float_factors_with_near_ties():
     q_k = rng.integers(1, 2100, 30)
     q_excl = [list(rng.choice(t_ids, 30, replace=False)) for _ in range(30)]
     got = top_k_exact(q_ids, q_vecs, q_k, q_excl, t_ids, t_vecs, cells_per_batch=5000)
-    rows = sorted(zip(got.qid.tolist(), got.position.tolist(), got.tid.tolist()))
-    expect = [(q, p, t) for q, p, t, _ in brute_force(q_ids, q_vecs, q_k, q_excl, t_ids, t_vecs)]
-    assert rows == expect
+    got = got.sort_values(["qid", "position"])
+    expect = pd.DataFrame(brute_force(q_ids, q_vecs, q_k, q_excl, t_ids, t_vecs), columns=["qid", "position", "tid", "score"])
+    assert got[["qid", "position"]].to_numpy().tolist() == expect[["qid", "position"]].to_numpy().tolist()
+    # Where two scores agree to within rounding, the processor's way of adding decides the order.
+    rounding = 1e-13
+    np.testing.assert_allclose(got.score, expect.score, rtol=0, atol=rounding)
+    np.testing.assert_allclose((q_vecs[got.qid] * t_vecs[got.tid // 3]).sum(axis=1), got.score, rtol=0, atol=rounding)
+    assert not got.duplicated(["qid", "tid"]).any()
+    assert not any(tid in q_excl[qid] for qid, tid in zip(got.qid, got.tid))
+
+
+def test_tasks_follow_the_work_not_the_shuffle_partitions(spark):
+    q = spark.createDataFrame([(1, [1.0, 2.0], 3)], "user_id bigint, features array<double>, k int")
+    t = spark.range(500).select("id", F.array(F.col("id").cast("double"), F.lit(1.0)).alias("features"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "200")
+        for limit in (0, 10_000):
+            top = top_k_dot(q, t, query_id="user_id", target_id="item_id", max_shared_values=limit)
+            assert top.rdd.getNumPartitions() == 1
+            assert [row.item_id for row in top.orderBy("position").collect()] == [499, 498, 497]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

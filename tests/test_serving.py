@@ -1,6 +1,7 @@
 """Serving, similar artists and model refresh on small made-up factor tables."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tastemap.operators.normal_equations import solve_side
@@ -47,6 +48,20 @@ def test_refresh_solves_touched_users(spark):
     assert all(np.allclose(expect[k], got[k]) for k in expect)
 
 
+def test_zero_counts_teach_a_refresh_nothing(spark):
+    rows = [(1, 10, 5), (1, 11, 0), (2, 10, 0), (3, 12, 0)]
+    history = spark.createDataFrame(rows, "user_id bigint, artist_id bigint, play_count bigint")
+    items = spark.createDataFrame([(10, [1.0, 0.0]), (11, [0.0, 1.0]), (12, [1.0, 1.0])], "id bigint, features array<double>")
+    users = spark.createDataFrame([(2, [3.0, 3.0])], "id bigint, features array<double>")
+    users2, items2 = (dict(map(tuple, side.collect()))
+                      for side in refresh_factors(history, history, users, items, 2, 0.01, 0.01))
+    assert users2[1][0] > 0.4 and users2[1][1] == pytest.approx(0, abs=0.5)
+    played = {r.id: r.features for r in solve_side(history.where("play_count > 0"), items, "user_id", "artist_id",
+                                                   2, 0.01, 0.01).collect()}
+    assert np.allclose(users2[1], played[1])
+    assert users2[2] == users2[3] == items2[11] == items2[12] == [0.0, 0.0]
+
+
 class _Model:
     def __init__(self, users, items):
         self.user_factors, self.item_factors = users, items
