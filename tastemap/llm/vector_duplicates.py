@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from tastemap.llm.storage import stored
 
 SAMPLE_VECTORS = 10_000
 KEY_BITS = 16
+MOST_KEY_BITS = 30
 LEAST_KEY_BITS = 8
 TABLES = 20
 MOST_TABLES = 64
@@ -44,7 +46,7 @@ def hamming_keys(vectors: np.ndarray, center: np.ndarray, rotation: np.ndarray,
     bits = (vectors - center) @ rotation >= 0
     weights = 1 << np.arange(width)
     return np.stack([bits[:, start:start + width] @ weights for start in range(0, bits.shape[1] - width + 1, width)],
-                    axis=1).astype(np.uint16)
+                    axis=1).astype(np.uint32)
 
 
 def trial_links(sample: np.ndarray, threshold: float) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -72,17 +74,21 @@ def trial_links(sample: np.ndarray, threshold: float) -> list[tuple[np.ndarray,
     return [pair for pair in pairs if len(pair[0])]
 
 
-def learn_tables(sample: np.ndarray, center: np.ndarray, threshold: float) -> tuple[list[np.ndarray], int, int]:
+def learn_tables(sample: np.ndarray, center: np.ndarray, threshold: float, vectors: int = 0
+                 ) -> tuple[list[np.ndarray], int, int]:
     """Rotations, key width and number of tables that find nearly all trial links.
 
+    Keys are wide enough for about four times as many buckets as there are ``vectors``
+    in all, so that buckets don't fill up as the table grows.
     The closer all vectors lie to a common direction, the less a link stands out
     from other pairs: then more tables are taken, and shorter keys where those
     don't do.  Where no keys do, the width is 0: all vectors share one bucket.
     """
     trials = trial_links(sample, threshold)
+    widest = min(max(KEY_BITS, 2 * math.ceil(math.log2(max(vectors, 1)) / 2) + 2), MOST_KEY_BITS, sample.shape[1])
     rotations: list[np.ndarray] = []
     equal: list[list[np.ndarray]] = []
-    for width in range(min(KEY_BITS, sample.shape[1]), LEAST_KEY_BITS - 1, -2) if trials else ():
+    for width in range(widest, LEAST_KEY_BITS - 1, -2) if trials else ():
         missed = [np.ones(len(left), bool) for left, _ in trials]
         for table in range(MOST_TABLES):
             number, part = divmod(table, sample.shape[1] // width)
@@ -169,18 +175,18 @@ def near_duplicate_vectors(table: DataFrame, *, vec_id: str = "vec_id", embeddin
 
     sample = matrix([row[0] for row in distinct.orderBy("node").limit(SAMPLE_VECTORS).select("vector").collect()])
     center = sample.mean(axis=0)
-    rotations, width, tables = learn_tables(sample, center, threshold)
+    rotations, width, tables = learn_tables(sample, center, threshold, sizes[1])
 
     def enter(batches):
         for batch in batches:
             values = batch.column("vector")
             rows = matrix(values.to_pylist())
             keys = (np.concatenate([hamming_keys(rows, center, rotation, width) for rotation in rotations],
-                                   axis=1)[:, :tables] if width else np.zeros((len(rows), tables), np.uint16))
+                                   axis=1)[:, :tables] if width else np.zeros((len(rows), tables), np.uint32))
             packed = pa.array([row.tobytes() for row in rows], pa.binary())
             codes = pa.array([row.tobytes() for row in keys], pa.binary())
             lengths = np.array([len(x) for x in values], np.int64)
-            buckets = (lengths[:, None] << 32) + (np.arange(keys.shape[1]) << 16) + keys
+            buckets = (lengths[:, None] << 40) + (np.arange(keys.shape[1]) << 32) + keys
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(buckets), pa.list_(pa.int64())), batch.column("node"), batch.column("copies"), codes, packed],
                 ["buckets", "node", "copies", "codes", "vector"])
@@ -194,8 +200,8 @@ def near_duplicate_vectors(table: DataFrame, *, vec_id: str = "vec_id", embeddin
             if len(rows) < 2:
                 return
             units = np.frombuffer(b"".join(rows["vector"].to_pylist())).reshape(len(rows), -1)
-            codes = np.frombuffer(b"".join(rows["codes"].to_pylist()), np.uint16).reshape(len(rows), -1)
-            number = rows["bucket"][0].as_py() >> 16 & 0xFFFF
+            codes = np.frombuffer(b"".join(rows["codes"].to_pylist()), np.uint32).reshape(len(rows), -1)
+            number = rows["bucket"][0].as_py() >> 32 & 0xFF
             roots, counts = links_in_bucket(units, codes, rows["copies"].to_numpy(), rows["block"].to_numpy(),
                                             rows["low"][0] != rows["high"][0], number, threshold)
             linked = np.flatnonzero((counts > 0) | (roots != np.arange(len(roots))))
