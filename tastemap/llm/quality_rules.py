@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.llm.storage import stored
+from tastemap.operators.joins import broadcast_if_small
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -131,5 +132,5 @@ def keep_quality_documents(docs: DataFrame, *, text: str = "text", host: str = "
     # Each row is kept with its verdict, so texts are measured once.
     judged = stored(docs.select(F.col(host).alias("host"), failed.alias("base_failed"), F.struct("*").alias("row")),
                     "judged-documents")
-    rejected = host_verdicts(judged, max_host_rate).where("host_rejected").select("host")
-    return judged.where("not base_failed").join(rejected, "host", "left_anti").select("row.*")
+    rejected = stored(host_verdicts(judged, max_host_rate).where("host_rejected").select("host"), "rejected-hosts")
+    return judged.where("not base_failed").join(broadcast_if_small(rejected), "host", "left_anti").select("row.*")

@@ -59,12 +59,13 @@ class TextEncoder(dict):
     def __init__(self, specification: str, max_words: int = 1_000_000, max_word_bytes: int = 64):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(specification)
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        names = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, names)) or r"(?!)", re.IGNORECASE)
         self.max_words = max_words
         self.max_word_bytes = max_word_bytes
         self.by_word = self._ids("\n an  ox's\t") == self._ids("an") + self._ids("ox's")
         self.by_part = (self.by_word and self._ids("Oxen,") == self._ids("oxen") + self._ids(",")
-                        and self._ids("oxen") == self._plain_ids("oxen"))
+                        and self._ids("oxen") == self._plain_ids("oxen") and not any(map(str.isalpha, names)))
 
     def _ids(self, text: str) -> bytes:
         return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -74,7 +75,7 @@ class TextEncoder(dict):
 
     def _encode_word(self, word: bytes) -> bytes:
         text = word.decode()
-        if self.by_part and not any(name in text.lower() for name in self.special):
+        if self.by_part and (text.isalpha() or not self.special.search(text)):
             if text[-1] in ",." and text[-2:-1].isalpha():
                 return self[word[:-1]] + self[word[-1:]]
             if word != word.lower():
