@@ -22,13 +22,21 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.empty(0, np.uint64), np.empty(0, np.uint64)
     position = np.arange(n)
     selector = np.zeros(n, np.uint8)
-    step = np.ones(n, np.int64)
+    largest = int(values.max())
     for choice in range(len(COUNTS) - 1, 0, -1):
-        too_wide = np.where(values >> np.uint64(WIDTHS[choice]) != 0, position, n + COUNTS[1])
-        next_too_wide = np.minimum.accumulate(too_wide[::-1])[::-1]
-        fits = next_too_wide - position >= COUNTS[choice]
-        selector[fits] = choice
-        step[fits] = COUNTS[choice]
+        # Whether the next COUNTS[choice] values are narrow enough; past the end, all are.
+        fits = np.ones(n + COUNTS[1], bool)
+        if largest >> WIDTHS[choice]:
+            np.less(values, np.uint64(1 << WIDTHS[choice]), out=fits[:n])
+            if not fits[:n].any():
+                break
+            seen = 1
+            while seen < COUNTS[choice]:
+                shift = min(seen, COUNTS[choice] - seen)
+                fits[:-shift] &= fits[shift:].copy()
+                seen += shift
+        np.putmask(selector, fits[:n], choice)
+    step = np.array(COUNTS)[selector]
     following = (position + step).tolist()
     starts, at = [], 0
     while at < n:
