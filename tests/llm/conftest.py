@@ -1,5 +1,8 @@
 import pytest
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
+
+from tastemap.llm.tokens import default_tokenizer_path
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, kept string"
 
@@ -24,3 +27,9 @@ def odd_documents(documents):
         (6, "the cat sat on the mat, again and again", "en", "web"),
         (7, "Ünïcode “quotes”, İ and 12.5", "en", "b"), (7, "Ünïcode “quotes”, İ and 12.5", "en", "b"),
         (None, "a row without an id", "en", "b")])
+
+
+@pytest.fixture(scope="session")
+def whole_text_ids():
+    tokenizer = Tokenizer.from_file(default_tokenizer_path())
+    return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]

@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from tastemap.llm.curve_packing import hilbert_keys, pack_along_curve
 from tastemap.llm.length_histogram import length_histogram, length_quantile, truncated_total
@@ -13,12 +12,6 @@ from tastemap.llm.token_files import read_token_files, write_token_files
 from tastemap.llm.tokens import default_tokenizer_path, text_encoder
 
 
-@pytest.fixture(scope="module")
-def whole_text_ids():
-    tokenizer = Tokenizer.from_file(default_tokenizer_path())
-    return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
-
-
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.one_of(st.text(max_size=20), st.sampled_from(["<|endoftext|>", "<|StartOfText|>", "<|startoftext|>,"])),
                 max_size=5).map("".join))
