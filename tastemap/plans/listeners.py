@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tastemap.plans import common
 from tastemap.plans.quality import PLAY_COLUMNS
-from tastemap.session import job_dir
+from tastemap.session import job_dir, work_root
 
 
 def usual_counts(plays: DataFrame) -> DataFrame:
@@ -50,6 +50,7 @@ def runaway_play_counts(spark: SparkSession, data_dir: str, factor: int = 100, o
 
     They are written to ``quarantine``, the other plays to ``clean`` for reports and training.
     """
+    work_root(spark)  # sets the checkpoint folder
     out_dir = out_dir or job_dir(spark, "runaway_plays")
     runaway, clean = separate_runaway_plays(common.plays(spark, data_dir).select(PLAY_COLUMNS), factor)
     runaway.write.parquet(os.path.join(out_dir, "quarantine"))
@@ -135,12 +136,14 @@ def listener_churn(spark: SparkSession, data_dir: str, cutoff: str = "2025-10-01
     it; later ones only tell who churned.  The predictor is saved to ``model``.  With no
     earlier listeners to learn from, every probability is 0.5 and nothing is saved.
     """
+    work_root(spark)  # sets the checkpoint folder
+    out_dir = out_dir or job_dir(spark, "listener_churn")
     at = datetime.fromisoformat(cutoff).replace(tzinfo=timezone.utc).timestamp()
     plays = common.plays(spark, data_dir).where("play_count > 0 and reported_at is not null")
     model = fit_churn(plays, at)
     listeners = with_churn(listener_habits(plays, at), plays, at)
     if model is None:
         return listeners.select("user_id", "n_plays", "days_since", F.lit(0.5).alias("churn_probability"), "churned")
-    model.write().save(os.path.join(out_dir or job_dir(spark, "listener_churn"), "model"))
+    model.write().save(os.path.join(out_dir, "model"))
     return model.transform(listeners).select(
         "user_id", "n_plays", "days_since", vector_to_array("probabilities")[1].alias("churn_probability"), "churned")

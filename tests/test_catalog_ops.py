@@ -78,6 +78,7 @@ def test_global_rank_is_a_total_order(spark):
 def test_blocked_cooccurrence_equals_naive(spark):
     rng = np.random.default_rng(4)
     rows = [(int(u), int(a)) for u in range(120) for a in rng.choice(40, rng.integers(1, 15), replace=False)]
+    rows += [(200 + u, a) for u in range(3) for a in range(40)]  # accounts that played everything
     rows += rows[:30]  # repeated plays do not add listeners
     plays = spark.createDataFrame(rows, "user_id bigint, artist_id bigint")
     listeners = {}
@@ -88,9 +89,9 @@ def test_blocked_cooccurrence_equals_naive(spark):
         common = len(listeners[a] & listeners[b])
         if common >= 5:
             want[(a, b)] = common
-    for users_per_block, artists_per_block in ((4096, 2048), (17, 6)):
+    for users_per_block, artists_per_block, heavy_accounts in ((4096, 2048, 10), (17, 6, 2), (17, 6, 0)):
         got = {(r.artist_a, r.artist_b): r.common_listeners
-               for r in co_listened_pairs(plays, 5, users_per_block, artists_per_block).collect()}
+               for r in co_listened_pairs(plays, 5, users_per_block, artists_per_block, heavy_accounts).collect()}
         assert got == want
 
 
