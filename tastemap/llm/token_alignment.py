@@ -26,7 +26,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 PIECE_SPACE = "▁"
 CHARS_AT_ONCE = 1 << 20
-MAX_SEGMENTS = 400_000
+MAX_SEGMENTS = 300_000
 
 # Neither tokenizer has a token that begins before such a space and ends behind it.
 _CUT = re.compile(r"(?<=[^ ]) (?=\S)")
@@ -207,6 +207,24 @@ def align_tokenizers(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "te
         align_batches, f"doc_id {id_type}, n_a long, n_b long, groups string, links array<long>")
 
 
+def _weigh(batches: Iterator[pa.RecordBatch], table) -> Iterator[pa.RecordBatch]:
+    segment_aligner.cache_clear()  # a worker that aligned texts before still holds their segments
+    keys, counts, best = table.value
+    for batch in batches:
+        links = batch.column(0)
+        found = np.searchsorted(keys, links.flatten().to_numpy())
+        ends = np.cumsum(links.value_lengths().to_numpy())
+
+        def per_text(values):
+            totals = np.concatenate([[0], np.cumsum(values[found])])
+            return pa.array(np.diff(totals[np.concatenate([[0], ends])]), pa.int64())
+
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[1:], pa.array(np.diff(ends, prepend=0), pa.int64()),
+             per_text(best.astype(np.int64)), per_text(counts)],
+            [*batch.schema.names[1:], "n_links", "n_best", "count_sum"])
+
+
 def weigh_links(aligned: DataFrame) -> DataFrame:
     """Say how well each text's links agree with the corpus.
 
@@ -227,22 +245,6 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
     table = aligned.sparkSession.sparkContext.broadcast((keys, counts, counts == highest[keys & 0xFFFFFFFF]))
     others = [field for field in aligned.schema if field.name != "links"]
 
-    def weigh(batches):
-        keys, counts, best = table.value
-        for batch in batches:
-            links = batch.column(0)
-            found = np.searchsorted(keys, links.flatten().to_numpy())
-            ends = np.cumsum(links.value_lengths().to_numpy())
-
-            def per_text(values):
-                totals = np.concatenate([[0], np.cumsum(values[found])])
-                return pa.array(np.diff(totals[np.concatenate([[0], ends])]), pa.int64())
-
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[1:], pa.array(np.diff(ends, prepend=0), pa.int64()),
-                 per_text(best.astype(np.int64)), per_text(counts)],
-                [*batch.schema.names[1:], "n_links", "n_best", "count_sum"])
-
     schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in others)
     return (aligned.select("links", *(f"`{field.name}`" for field in others))
-            .mapInArrow(weigh, f"{schema}, n_links long, n_best long, count_sum long"))
+            .mapInArrow(lambda batches: _weigh(batches, table), f"{schema}, n_links long, n_best long, count_sum long"))

@@ -2,6 +2,7 @@ import hashlib
 import itertools
 import os
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import pytest
 import sentencepiece
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tastemap.llm.queries import token_alignment
-from tastemap.llm.token_alignment import (BYTE_TOKENIZER, PIECE_TOKENIZER, align, align_tokenizers, byte_alphabet,
+from tastemap.llm.token_alignment import (BYTE_TOKENIZER, PIECE_TOKENIZER, _weigh, align, align_tokenizers, byte_alphabet,
                                           segment_aligner, weigh_links)
 
 # Made-up stretches of text, many of them where the tokenizers treat spaces and signs in special ways.
@@ -105,3 +106,12 @@ def test_query_digests_the_groups(spark, documents, whole_text_tokens, tmp_out):
         (row[0], *row[3:6]) for row in expected]
     assert [row["groups_sha256"] for row in found] == [
         hashlib.sha256(row[6].encode()).hexdigest() if row[6] else "" for row in expected]
+
+
+def test_weighing_lets_go_of_the_segments():
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, BYTE_TOKENIZER), encoding="utf-8") as a, open(os.path.join(folder, PIECE_TOKENIZER), "rb") as b:
+        segment_aligner(a.read(), b.read()).align_texts(["some words"])
+    assert segment_aligner.cache_info().currsize
+    assert not list(_weigh(iter([]), SimpleNamespace(value=((), (), ()))))
+    assert not segment_aligner.cache_info().currsize
