@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tastemap.functions.names import normalize_name_py
+from tastemap.operators import cooccurrence
 from tastemap.operators.activity import global_rank
 from tastemap.operators.aliases import cycle_members, resolve_chains
 from tastemap.operators.catalog import display_names, lookup_by_name, name_conflicts, suggest_aliases
@@ -93,6 +94,19 @@ def test_blocked_cooccurrence_equals_naive(spark):
         got = {(r.artist_a, r.artist_b): r.common_listeners
                for r in co_listened_pairs(plays, 5, users_per_block, artists_per_block, heavy_accounts).collect()}
         assert got == want
+    for busy_artists in (0, 7):  # all listeners in blocks, and only those of more than seven artists
+        got = {(r.artist_a, r.artist_b): r.common_listeners
+               for r in co_listened_pairs(plays, 5, 17, 6, 2, busy_artists).collect()}
+        assert got == want
+
+
+def test_cooccurrence_shuffles_no_copies_of_ordinary_listeners(spark, monkeypatch):
+    """Entries are copied per block of artists only for busy listeners, however many artists there are."""
+    monkeypatch.setattr(cooccurrence, "_pairs_in_blocks", None)
+    plays = spark.range(600).select(F.col("id").alias("user_id"), F.explode(F.sequence(F.col("id") % 50, F.col("id") % 50 + 3))
+                                    .alias("artist_id"))
+    found = {(r.artist_a, r.artist_b): r.common_listeners for r in co_listened_pairs(plays, 12, 4, 2).collect()}
+    assert found == {(a, b): 12 * (min(a, 49) - max(0, b - 3) + 1) for a in range(53) for b in range(a + 1, min(a + 4, 53))}
 
 
 def within_one_edit(a, b):
