@@ -115,3 +115,14 @@ def test_long_targets_settle_most_queries(spark):
                                                max_shared_values=limit, target_chunk_rows=100).collect()))
             for limit in (80, 400, 10_000)}
     assert rows[80] == rows[400] == rows[10_000] and len(rows[80]) > 500
+
+
+def test_listeners_with_zero_factors_are_ranked_alone(spark):
+    """A zero vector likes all targets alike, also where no other query shares its batch."""
+    t_ids, t_vecs = np.arange(300) * 2, np.random.default_rng(29).normal(size=(300, 2))
+    got = top_k_exact(np.array([4, 5]), np.zeros((2, 2)), np.array([3, 2]), [[0], []], t_ids, t_vecs)
+    assert list(zip(got.qid, got.position, got.tid, got.score)) == [(4, 1, 2, 0), (4, 2, 4, 0), (4, 3, 6, 0), (5, 1, 0, 0), (5, 2, 2, 0)]
+    q = spark.createDataFrame([(1, [0.0, 0.0], 3), (2, [1.0, 0.0], 1)], "user_id bigint, features array<double>, k int")
+    t = spark.range(500).select("id", F.array(F.col("id").cast("double"), F.lit(1.0)).alias("features"))
+    top = top_k_dot(q, t, query_id="user_id", target_id="item_id", max_shared_values=100, target_chunk_rows=100)
+    assert sorted((r.user_id, r.position, r.item_id) for r in top.collect()) == [(1, 1, 0), (1, 2, 1), (1, 3, 2), (2, 1, 499)]
