@@ -218,33 +218,30 @@ def run_new_listeners(spark: SparkSession, source_dir: str, out_dir: str,
                       max_files_per_trigger: int | None = None) -> None:
     """First arrival day per listener and the listeners active each day.
 
-    Two keyed tables are upserted from one stream: (user -> first day) and
-    (day, user).  Arrival days close as soon as a later day arrives, since
-    the stream is in arrival order; the day table is watermarked on arrival.
+    Each micro-batch appends its own listeners per day, and each listener's first
+    day in it.  Readers merge the batches, so nothing is held between batches and a
+    row counts however late its day arrives.
     """
     rows = read_stream(spark, source_dir, PLAY_SCHEMA, max_files_per_trigger).where(
         F.col("user_id").isNotNull())
-    dated = rows.select("user_id", "received_at", utc_date(F.col("received_at")).alias("day"))
-    firsts = dated.groupBy("user_id").agg(F.min("day").alias("first_day"))
-    first_table = UpsertLog(os.path.join(out_dir, "first_day"), ["user_id"])
-    _run(firsts.writeStream.outputMode("update").foreachBatch(first_table.write),
-         os.path.join(out_dir, "_checkpoint_first"))
-    active = (dated.withWatermark("received_at", "1 day")
-              .groupBy(F.window("received_at", "1 day").alias("w"), "user_id")
-              .agg(F.count(F.lit(1)).alias("n_rows"))
-              .select(utc_date(F.col("w.start")).alias("day"), "user_id", "n_rows"))
-    active_table = UpsertLog(os.path.join(out_dir, "active"), ["day", "user_id"])
-    _run(active.writeStream.outputMode("update").foreachBatch(active_table.write),
-         os.path.join(out_dir, "_checkpoint_active"))
+    firsts, active = (BatchLog(os.path.join(out_dir, name)) for name in ("first_days", "active_days"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        days = batch.groupBy(utc_date(F.col("received_at")).alias("day"), "user_id").agg(
+            F.count(F.lit(1)).alias("n_rows")).persist()
+        active.write(days, batch_id)
+        firsts.write(days.groupBy("user_id").agg(F.min("day").alias("first_day")), batch_id)
+        days.unpersist()
+
+    _run(rows.writeStream.foreachBatch(add), _checkpoint(out_dir))
 
 
 def read_new_listeners(spark: SparkSession, out_dir: str) -> DataFrame:
-    firsts = UpsertLog(os.path.join(out_dir, "first_day"), ["user_id"]).read(spark)
-    active = UpsertLog(os.path.join(out_dir, "active"), ["day", "user_id"]).read(spark)
-    new = firsts.groupBy(F.col("first_day").alias("arrival_date")).agg(
-        F.count(F.lit(1)).alias("new_listeners"))
-    act = active.groupBy(F.col("day").alias("arrival_date")).agg(
-        F.count(F.lit(1)).alias("active_listeners"))
+    firsts, active = (BatchLog(os.path.join(out_dir, name)).read(spark) for name in ("first_days", "active_days"))
+    new = (firsts.groupBy("user_id").agg(F.min("first_day").alias("arrival_date"))
+           .groupBy("arrival_date").agg(F.count(F.lit(1)).alias("new_listeners")))
+    act = (active.select(F.col("day").alias("arrival_date"), "user_id").distinct()
+           .groupBy("arrival_date").agg(F.count(F.lit(1)).alias("active_listeners")))
     return act.join(new, "arrival_date", "left").select(
         "arrival_date", F.coalesce("new_listeners", F.lit(0)).alias("new_listeners"),
         "active_listeners")

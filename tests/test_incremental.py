@@ -147,6 +147,17 @@ def test_new_listeners_daily(spark, source, tmp_out):
     assert got == {"2025-03-03": (3, 3), "2025-03-04": (2, 3), "2025-03-05": (0, 2)}
 
 
+def test_listeners_count_on_their_day_however_late_it_arrives(spark, tmp_out):
+    folder = tempfile.mkdtemp(prefix="deliveries-")
+    for i, rows in enumerate([[(1, 10, 1, ts(0), ts(9)), (2, 10, 1, ts(0), ts(9))], [(3, 10, 1, ts(9), ts(10))],
+                              [(1, 10, 1, ts(0), ts(2)), (1, 11, 1, ts(0), ts(2))]]):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(os.path.join(folder, f"d{i}"))
+        jobs.run_new_listeners(spark, stream_dir(folder), tmp_out)
+    got = {str(r.arrival_date): (r.new_listeners, r.active_listeners)
+           for r in jobs.read_new_listeners(spark, tmp_out).collect()}
+    assert got == {"2025-03-05": (1, 1), "2025-03-12": (1, 2), "2025-03-13": (1, 1)}
+
+
 def test_line_ingest_resumes_without_repeats(spark, tmp_out):
     lines = spark.createDataFrame(
         [("a.txt", 1, "1 10 5"), ("a.txt", 2, "bad line"), ("b.txt", 1, "2 20 1"),
