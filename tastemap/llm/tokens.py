@@ -11,11 +11,15 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
 _SPACE = re.compile(rb"[ \t-\r]")
+# Marks that may follow a word's letters; together they are one part of their own.
+_END_MARKS = "!#$%&*,.:;?"
+_LATIN = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
 
 
 def default_tokenizer_path() -> str:
@@ -47,10 +51,10 @@ class TextEncoder(dict):
     A tokenizer that drops white space gives a text the ids of its words one
     after the other.  Each distinct word is then encoded once and remembered,
     which is many times faster than encoding running text.  If the tokenizer also
-    ignores case and splits punctuation from letters, a word shares what is
-    remembered of its lower-case form and of the comma or full stop behind it,
-    and words of plain letters go straight to the vocabulary.  Tokenizers that
-    keep white space get whole texts.
+    ignores case and splits punctuation from letters, a word of Latin letters shares
+    what is remembered of its lower-case form and of the marks behind it, and
+    lower-case letters go straight to the vocabulary.  Tokenizers that keep white
+    space get whole texts.
 
     The name of a special token in a text gives that token's id, as it does when the
     tokenizer encodes the text itself.
@@ -60,28 +64,33 @@ class TextEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(specification)
         names = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = re.compile("|".join(map(re.escape, names)) or r"(?!)", re.IGNORECASE)
         self.max_words = max_words
         self.max_word_bytes = max_word_bytes
         self.by_word = self._ids("\n an  ox's\t") == self._ids("an") + self._ids("ox's")
-        self.by_part = (self.by_word and self._ids("Oxen,") == self._ids("oxen") + self._ids(",")
-                        and self._ids("oxen") == self._plain_ids("oxen") and not any(map(str.isalpha, names)))
+        # The vocabulary of a byte-level tokenizer writes each byte as a character.
+        bytes_as_text = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.written = {code: bytes_as_text.pre_tokenize_str(chr(code))[0][0] for code in range(0xDF, 0x100)}
+        apart = all(any(not char.isalpha() and char not in _END_MARKS for char in name) for name in names)
+        self.by_part = (self.by_word and apart and self._ids("Oxen" + _END_MARKS) == self._ids("oxen") + self._ids(_END_MARKS)
+                        and self._ids("\u00c9t\u00e9Oxen") == self._letter_ids("\u00e9t\u00e9oxen"))
 
     def _ids(self, text: str) -> bytes:
         return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _plain_ids(self, letters: str) -> bytes:
-        return packed([token.id for token in self.tokenizer.model.tokenize(letters)])
+    def _letter_ids(self, letters: str) -> bytes:
+        written = letters if letters.isascii() else letters.translate(self.written)
+        return packed([token.id for token in self.tokenizer.model.tokenize(written)])
 
     def _encode_word(self, word: bytes) -> bytes:
         text = word.decode()
-        if self.by_part and (text.isalpha() or not self.special.search(text)):
-            if text[-1] in ",." and text[-2:-1].isalpha():
-                return self[word[:-1]] + self[word[-1:]]
-            if word != word.lower():
-                return self[word.lower()]
-            if text.isascii() and text.isalpha():
-                return self._plain_ids(text)
+        if self.by_part:
+            letters = text.rstrip(_END_MARKS)
+            lower = letters.lower()
+            if lower.isascii() and lower.isalpha() or _LATIN.fullmatch(lower):
+                if lower == text:
+                    return self._letter_ids(lower)
+                ids = self[lower.encode()]
+                return ids if len(letters) == len(text) else ids + self[text[len(letters):].encode()]
         return self._ids(text)
 
     def __missing__(self, word: bytes) -> bytes:

@@ -9,7 +9,7 @@ from tastemap.llm.curve_packing import hilbert_keys, pack_along_curve
 from tastemap.llm.length_histogram import length_histogram, length_quantile, truncated_total
 from tastemap.llm.simple8b import pack, unpack
 from tastemap.llm.token_files import read_token_files, write_token_files
-from tastemap.llm.tokens import default_tokenizer_path, text_encoder
+from tastemap.llm.tokens import TextEncoder, default_tokenizer_path, text_encoder
 
 
 @settings(max_examples=200, deadline=None)
@@ -20,6 +20,16 @@ def test_words_encode_like_whole_texts(whole_text_ids, text):
     assert [*np.frombuffer(encoder.encode(text.encode()), "<u4").tolist(), 1] == whole_text_ids(text)
 
 
+def test_latin_words_and_their_marks_are_looked_up_directly(whole_text_ids, monkeypatch):
+    encoder = TextEncoder(open(default_tokenizer_path(), encoding="utf-8").read())
+    encoder.encode(b"&&& ,###")
+    slow, run_whole = [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda text: slow.append(text) or run_whole(text))
+    text = "\u00c9t\u00e9 \u00e9t\u00e9&&& Stra\u00dfe,### oxen ox's"
+    assert [*np.frombuffer(encoder.encode(text.encode()), "<u4").tolist(), 1] == whole_text_ids(text)
+    assert slow == ["ox's"]
+
+
 def test_names_of_special_tokens_give_their_ids(documents, whole_text_ids):
     rows = documents([(1, "a <|endoftext|> b"), (2, "a<|startoftext|>b")])
     found = {piece["doc_id"]: np.frombuffer(piece["ids"], "<u4").tolist() for piece in pack_along_curve(rows).collect()}
