@@ -26,11 +26,13 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 PIECE_SPACE = "▁"
 CHARS_AT_ONCE = 1 << 20
-MAX_SEGMENTS = 300_000
+MAX_SEGMENTS = 250_000
 
 # Neither tokenizer has a token that begins before such a space and ends behind it.
 _CUT = re.compile(r"(?<=[^ ]) (?=\S)")
 _OTHER_SPACE = re.compile(r" (?!\S)")
+# Neither tokenizer has a token that begins in letters and ends in such marks.
+_END_MARKS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 
 
 def common_ends(short: list[int], long: list[int]) -> Iterator[tuple[int, int]]:
@@ -54,6 +56,8 @@ def common_ends(short: list[int], long: list[int]) -> Iterator[tuple[int, int]]:
 
 def align(first: list[int], second: list[int]) -> list[tuple[int, int]]:
     """Indices into two lists of token ends where tokens of both end together."""
+    if first == second:
+        return [(i, i) for i in range(len(first))]
     if len(first) <= len(second):
         return list(common_ends(first, second))
     return [(i, j) for j, i in common_ends(second, first)]
@@ -82,7 +86,8 @@ class SegmentAligner:
 
     ``numbers`` maps a segment to its place in the other lists: ``groups`` as text,
     ``links`` as packed keys, and the counts of tokens and links.  Place 0 stands
-    for every segment that a tokenizer doesn't give back unchanged.
+    for every segment that a tokenizer doesn't give back unchanged.  ``marks`` maps
+    the marks behind a word to places too: such a segment joins what is known of both.
     """
 
     def __init__(self, byte_specification: str, piece_model: bytes):
@@ -97,10 +102,13 @@ class SegmentAligner:
         self.piece_tokens = [
             bytes([int(piece[3:5], 16)]) if self.piece_bpe.is_byte(number) else piece.replace(PIECE_SPACE, " ").encode()
             for number in range(self.piece_bpe.vocab_size()) for piece in [self.piece_bpe.id_to_piece(number)]]
+        self.letter = self.piece_bpe.encode("a")
         self.clear()
 
     def clear(self) -> None:
         self.numbers: dict[str, int] = {}
+        self.marks: dict[str, int] = {}
+        self.uses = np.zeros(1, np.int64)
         self.groups, self.links = [""], [b""]
         self.n_a, self.n_b, self.n_links = array("q", [0]), array("q", [0]), array("q", [0])
 
@@ -112,10 +120,48 @@ class SegmentAligner:
             words = [word for word, _ in self.split(f" {segment}")]
         return [token.id for word in words for token in self.model.tokenize(word)]
 
+    def forget_rare(self) -> None:
+        """Forget the segments found only once since the last call, or all if too many would stay."""
+        kept = np.flatnonzero(self.uses > 1)
+        kept = kept[kept > 0].tolist()
+        if len(kept) > MAX_SEGMENTS // 2:
+            return self.clear()
+        places = dict(zip(kept, range(1, len(kept) + 1)))
+        self.numbers = {segment: places[place] for segment, place in self.numbers.items() if place in places}
+        self.marks = {}
+        kept = [0, *kept]
+        self.groups, self.links = ([values[place] for place in kept] for values in (self.groups, self.links))
+        self.n_a, self.n_b, self.n_links = (array("q", [values[place] for place in kept])
+                                            for values in (self.n_a, self.n_b, self.n_links))
+        self.uses = np.zeros(len(kept), np.int64)
+
     def learn(self, found: set[str]) -> None:
-        new = list(found.difference(self.numbers))
+        new, marked = set(), []
+        for segment in found.difference(self.numbers):
+            word = segment.rstrip(_END_MARKS)
+            if len(word) < len(segment) and word.isalpha():
+                marked.append((segment, word, segment[len(word):]))
+                if word not in self.numbers:
+                    new.add(word)
+            else:
+                new.add(segment)
+        new = list(new)
         for segment, b in zip(new, self.piece_bpe.encode(new, num_threads=1)):
             self.numbers[segment] = self._add(f" {segment}".encode(), self.byte_ids(segment), b)
+        for segment, word, marks in marked:
+            if marks not in self.marks:
+                a = [token.id for part, _ in self.split(marks) for token in self.model.tokenize(part)]
+                self.marks[marks] = self._add(marks.encode(), a, self.piece_bpe.encode(f"a{marks}")[len(self.letter):])
+            self.numbers[segment] = self._join(self.numbers[word], self.marks[marks])
+
+    def _join(self, first: int, second: int) -> int:
+        if not first or not second:
+            return 0
+        self.groups.append(f"{self.groups[first]};{self.groups[second]}")
+        self.links.append(self.links[first] + self.links[second])
+        for counts in (self.n_a, self.n_b, self.n_links):
+            counts.append(counts[first] + counts[second])
+        return len(self.groups) - 1
 
     def _add(self, content: bytes, a: list[int], b: list[int]) -> int:
         a_bytes, b_bytes = [self.byte_tokens[x] for x in a], [self.piece_tokens[x] for x in b]
@@ -140,13 +186,16 @@ class SegmentAligner:
         """Counts of both tokenizers' tokens and of links per text, all links, and each text's groups."""
         cut = list(map(segments, texts))
         if len(self.numbers) > MAX_SEGMENTS:
-            self.clear()
+            self.forget_rare()
         self.learn(set(itertools.chain.from_iterable(cut)))
         places = []
         for parts in cut:
             found = list(map(self.numbers.__getitem__, parts))
             places.append(found if found and 0 not in found else [0])
         everything = list(itertools.chain.from_iterable(places))
+        uses = np.bincount(everything, minlength=len(self.groups))
+        uses[:len(self.uses)] += self.uses
+        self.uses = uses
         starts = np.cumsum([0, *map(len, places)])[:-1]
         n_a, n_b, n_links = (np.add.reduceat(np.array(counts)[everything], starts)
                              for counts in (self.n_a, self.n_b, self.n_links))

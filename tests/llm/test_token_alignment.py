@@ -10,13 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tastemap.llm import token_alignment as alignment
 from tastemap.llm.queries import token_alignment
 from tastemap.llm.token_alignment import (BYTE_TOKENIZER, PIECE_TOKENIZER, _weigh, align, align_tokenizers, byte_alphabet,
                                           segment_aligner, weigh_links)
 
 # Made-up stretches of text, many of them where the tokenizers treat spaces and signs in special ways.
 PARTS = ["a", "the", "ing", " ", "  ", "\n", "\t", ".", "'s", "é", "12", "\xa0", "\x1c", "\u3000", "<s>", "▁", "😀", "\r\n",
-         "Th", "-", "<|endoftext|>", "\x00", "\u2028", "Ω", "²", "e\u0301"]
+         "Th", "-", "<|endoftext|>", "\x00", "\u2028", "Ω", "²", "e\u0301", ",", "!?_", "$$$", "'"]
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +76,24 @@ def test_segments_align_like_whole_texts(whole_text_tokens, text):
     assert (n_a[0], n_b[0], n_links[0], groups[0]) == (len(a), len(b), len(links), expected)
 
 
+def test_frequent_segments_stay_when_rare_ones_go(whole_text_tokens, monkeypatch):
+    monkeypatch.setattr(alignment, "MAX_SEGMENTS", 20)
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, BYTE_TOKENIZER), encoding="utf-8") as a, open(os.path.join(folder, PIECE_TOKENIZER), "rb") as b:
+        aligner = alignment.SegmentAligner(a.read(), b.read())
+    for first in range(0, 200, 25):
+        text = "the cat, the cat, " + " ".join(f"x{number}." for number in range(first, first + 25))
+        (n_a,), (n_b,), (n_links,), _, (groups,) = aligner.align_texts([text])
+        a, b = whole_text_tokens(text)
+        expected, links = groups_by_definition(a, b)
+        assert (n_a, n_b, n_links, groups) == (len(a), len(b), len(links), expected)
+    aligner.align_texts(["a dog"])
+    assert {"the", "cat,"} <= aligner.numbers.keys() and len(aligner.numbers) < 10
+    aligner.align_texts([" ".join(f"y{number} y{number}" for number in range(25))])
+    aligner.align_texts(["a dog"])
+    assert aligner.numbers.keys() == {"a", "dog"}
+
+
 def expected_rows(rows, whole_text_tokens):
     found = [(row["doc_id"], *whole_text_tokens(row["text"])) for row in rows]
     linked = [(doc_id, a, b, *groups_by_definition(a, b)) for doc_id, a, b in found]
